@@ -1,0 +1,7 @@
+"""Streaming entry points.
+
+The warehouse is loaded in batches: feeds are complete exports and
+corrections arrive by rerunning a load, which the upsert in
+``ordermart.operators.merge`` makes repeatable.  There is no continuous
+source to consume, so this package holds no streaming job.
+"""
