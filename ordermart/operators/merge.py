@@ -8,6 +8,8 @@ decides every output row:
 * both          - batch values win (a NULL overwrites), the surrogate key and
                   created_at stay, updated_at = t.
 
+When the batch already carries ``sk`` (keys computed from the natural key,
+such as calendar dates), new rows keep it instead of being numbered.
 Columns named in ``insert_only`` keep their stored value on a match.  The
 markers ``_in_stored`` and ``_in_batch`` stay on the result so callers can
 count inserted and updated rows from the same materialised output.
@@ -60,9 +62,10 @@ def upsert(
     key = list(key)
     ts = F.lit(load_ts).cast("timestamp")
     attrs = [c for c in columns if c != sk and c not in key]
-    b = batch.select(*key, *attrs)
+    given = sk in batch.columns
+    b = batch.select(*key, *attrs, *([sk] if given else []))
     if stored is None:
-        keyed = assign_dense_keys(b, key, sk, start=0)
+        keyed = b if given else assign_dense_keys(b, key, sk, start=0)
         table = keyed.select(
             *[F.col(c) for c in columns],
             ts.alias("created_at"),
@@ -72,10 +75,13 @@ def upsert(
         )
         return MergeResult(table)
 
-    top = stored.agg(F.max(sk).alias("m")).first()["m"]
-    start = int(top) if top is not None else 0
-    new_keys = b.select(*key).join(stored.select(*key), key, "left_anti")
-    keyed_new = assign_dense_keys(new_keys, key, sk, start=start).withColumnRenamed(sk, "_new_sk")
+    if given:
+        keyed_new = b.select(*key, F.col(sk).alias("_new_sk"))
+    else:
+        top = stored.agg(F.max(sk).alias("m")).first()["m"]
+        start = int(top) if top is not None else 0
+        new_keys = b.select(*key).join(stored.select(*key), key, "left_anti")
+        keyed_new = assign_dense_keys(new_keys, key, sk, start=start).withColumnRenamed(sk, "_new_sk")
 
     s = stored.select(*key, *[F.col(c).alias(f"_s_{c}") for c in [sk, *attrs, *AUDIT]]).withColumn(
         "_in_stored", F.lit(True)

@@ -149,10 +149,5 @@ class Feeds:
         return type_feed(self.raw(feed), feed)
 
     def with_frames(self, **frames: DataFrame) -> "Feeds":
-        """A copy where some feeds come from the given frames."""
-        merged = {**{k: self.raw(k) for k in self._raw}, **frames}
-        replaced = Feeds(self.spark, self.folder, self.fmt, {**self.frames, **frames})
-        for k, v in merged.items():
-            if k not in frames:
-                replaced._raw[k] = v
-        return replaced
+        """A copy where the named feeds come from the given frames."""
+        return Feeds(self.spark, self.folder, self.fmt, {**self.frames, **frames})
