@@ -54,6 +54,23 @@ def assign_dense_keys(
     ).drop("_pid", "_pos", "_offset")
 
 
+def assign_sparse_keys(
+    df: DataFrame, key_cols: Sequence[str], sk_col: str, partitions: int | None = None
+) -> DataFrame:
+    """Add distinct, deterministic keys without running a job.
+
+    The key is (partition << 33) + position after hash partitioning and
+    sorting on the natural key, so it is the same on every evaluation of the
+    plan.  Keys are not dense; use them where tables are built and queried
+    in one plan, and ``assign_dense_keys`` for stored tables.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *key_cols).sortWithinPartitions(*key_cols).withColumn(
+        sk_col, F.monotonically_increasing_id()
+    )
+
+
 def row_keys(df: DataFrame, sk_col: str) -> DataFrame:
     """Distinct but sparse keys without a shuffle, for rows nothing joins on."""
     return df.withColumn(sk_col, F.monotonically_increasing_id())

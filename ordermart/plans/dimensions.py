@@ -1,8 +1,8 @@
 """Builders of the seven warehouse dimensions from the raw feeds.
 
 Each builder returns a lazy DataFrame with the table's columns.  Surrogate
-keys here are dense numbers for a fresh build; stored loads renumber only
-new natural keys (see ``plans.load``).
+keys of a fresh build are distinct but sparse; stored loads number new
+natural keys densely after the stored maximum (see ``plans.load``).
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import normalize_code, normalize_text
 from ..functions.time import calendar_parts, date_key, elapsed_day_diff, epoch_micros
-from ..operators.keys import assign_dense_keys
+from ..operators.keys import assign_sparse_keys
 from ..operators.relational import first_row_per_key, nulls_last
 from ..schemas import (
     DIM_CUSTOMER,
@@ -38,8 +38,12 @@ PAYMENT_FLAGS = {
 
 
 def with_keys(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Number a freshly built dimension and put its columns in table order."""
-    keyed = assign_dense_keys(df, spec.natural_key, spec.surrogate_key)
+    """Key a freshly built dimension and put its columns in table order.
+
+    Keys are distinct and deterministic but sparse, and need no extra job;
+    stored loads number new natural keys densely instead.
+    """
+    keyed = assign_sparse_keys(df, spec.natural_key, spec.surrogate_key)
     return keyed.select(*spec.column_names)
 
 
