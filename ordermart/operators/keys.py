@@ -1,22 +1,35 @@
-"""Surrogate keys: dense integers assigned without a global sort.
+"""Surrogate keys assigned without a global sort.
 
-Rows are hash-partitioned on the natural key and sorted within each
-partition, which fixes every row's partition and position.  One small job
-counts rows per partition; the per-partition offsets (one number per
-partition) are broadcast back and added to the position.  Keys are dense,
-start after a given value and follow natural-key order within a partition.
-Because partition membership and order depend only on the key values, the
-numbering is the same every time the plan is evaluated.
+Rows are put in buckets by a hash of the natural key and numbered within
+their bucket in natural-key order.  Bucket and position are values computed
+from the data, so the numbering is the same on every evaluation of the
+plan, however adaptive execution splits or coalesces partitions.
+
+* Dense keys: one small job counts rows per bucket; the per-bucket offsets
+  (one number per bucket) are broadcast back and added to the position.
+  Keys are start + 1, start + 2, ... with no gaps.
+* Sparse keys: bucket << 40 | position, with no extra job; distinct but not
+  dense.  Used where tables are built and queried in one plan.
+
+Natural keys are unique, so buckets are balanced and each holds about
+1/n of the rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_POSITION_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
+_POSITION_BITS = 40
+
+
+def _bucket_positions(df: DataFrame, key_cols: Sequence[str], buckets: int | None) -> DataFrame:
+    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*key_cols), F.lit(n)).cast("int")
+    w = Window.partitionBy("_bucket").orderBy(*key_cols)
+    return df.withColumn("_bucket", bucket).withColumn("_pos", F.row_number().over(w).cast("long"))
 
 
 def assign_dense_keys(
@@ -24,51 +37,33 @@ def assign_dense_keys(
     key_cols: Sequence[str],
     sk_col: str,
     start: int = 0,
-    partitions: int | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add ``sk_col`` = start + 1, start + 2, ... ; ``key_cols`` must be unique."""
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    numbered = (
-        df.repartition(n, *key_cols)
-        .sortWithinPartitions(*key_cols)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn(
-            "_pos",
-            F.monotonically_increasing_id()
-            - F.shiftleft(F.col("_pid").cast("long"), _POSITION_BITS),
-        )
-    )
+    numbered = _bucket_positions(df, key_cols, buckets)
     counts = sorted(
-        (r["_pid"], r["n"])
-        for r in numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()
+        (r["_bucket"], r["n"])
+        for r in numbered.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")).collect()
     )
     offsets, running = [], int(start)
-    for pid, cnt in counts:
-        offsets.append((pid, running))
+    for bucket, cnt in counts:
+        offsets.append((bucket, running))
         running += cnt
-    offset_df = spark.createDataFrame(offsets, "_pid int, _offset long")
-    keyed = numbered.join(F.broadcast(offset_df), "_pid", "inner")
-    return keyed.withColumn(
-        sk_col, (F.col("_offset") + F.col("_pos") + F.lit(1)).cast("long")
-    ).drop("_pid", "_pos", "_offset")
+    offset_df = spark.createDataFrame(offsets, "_bucket int, _offset long")
+    keyed = numbered.join(F.broadcast(offset_df), "_bucket", "inner")
+    return keyed.withColumn(sk_col, (F.col("_offset") + F.col("_pos")).cast("long")).drop(
+        "_bucket", "_pos", "_offset"
+    )
 
 
 def assign_sparse_keys(
-    df: DataFrame, key_cols: Sequence[str], sk_col: str, partitions: int | None = None
+    df: DataFrame, key_cols: Sequence[str], sk_col: str, buckets: int | None = None
 ) -> DataFrame:
-    """Add distinct, deterministic keys without running a job.
-
-    The key is (partition << 33) + position after hash partitioning and
-    sorting on the natural key, so it is the same on every evaluation of the
-    plan.  Keys are not dense; use them where tables are built and queried
-    in one plan, and ``assign_dense_keys`` for stored tables.
-    """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *key_cols).sortWithinPartitions(*key_cols).withColumn(
-        sk_col, F.monotonically_increasing_id()
-    )
+    """Add distinct, deterministic keys without running a job."""
+    numbered = _bucket_positions(df, key_cols, buckets)
+    key = F.shiftleft(F.col("_bucket").cast("long"), _POSITION_BITS) + F.col("_pos")
+    return numbered.withColumn(sk_col, key).drop("_bucket", "_pos")
 
 
 def row_keys(df: DataFrame, sk_col: str) -> DataFrame:
