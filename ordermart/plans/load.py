@@ -15,6 +15,8 @@ A load is one Spark application:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +47,19 @@ from .warehouse import Warehouse
 LOAD_COUNT_COLUMNS = "table_name string, inserted bigint, updated bigint, skipped bigint"
 
 
+def in_parallel(tasks: dict[str, Callable], workers: int = 8) -> dict:
+    """Run independent Spark actions as concurrent jobs of one application.
+
+    Each task is a small job (a merge, a count, a table write); running them
+    side by side keeps the cluster busy instead of idling between jobs.
+    """
+    if not tasks:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 @dataclass
 class LoadResult:
     version: Version
@@ -64,33 +79,42 @@ def _merge(spec: TableSpec, stored: dict[str, DataFrame], batch: DataFrame, load
 
 
 def merge_dimensions(feeds: Feeds, stored: dict[str, DataFrame], load_ts) -> dict[str, MergeResult]:
-    """Build every dimension batch and merge it with the stored tables."""
-    out: dict[str, MergeResult] = {}
+    """Build every dimension batch and merge it with the stored tables.
+
+    Independent dimensions merge concurrently; customers and sellers follow
+    the geolocation dimension they link to.
+    """
     dates = dims.date_attributes(dims.observed_dates(feeds)).withColumn("date_sk", date_key(F.col("full_date")))
-    out["dim_date"] = _merge(DIM_DATE, stored, dates.select(*DIM_DATE.column_names), load_ts)
-    out["dim_geolocation"] = _merge(
-        DIM_GEOLOCATION, stored, dims.geolocation_rollup(feeds.raw("zip_geolocation")), load_ts
-    )
-    geo = out["dim_geolocation"].rows()
+    first = in_parallel({
+        "dim_date": lambda: _merge(DIM_DATE, stored, dates.select(*DIM_DATE.column_names), load_ts),
+        "dim_geolocation": lambda: _merge(
+            DIM_GEOLOCATION, stored, dims.geolocation_rollup(feeds.raw("zip_geolocation")), load_ts
+        ),
+        "dim_product": lambda: _merge(
+            DIM_PRODUCT, stored, dims.product_rows(feeds.raw("products"), feeds.raw("category_translation")),
+            load_ts,
+        ),
+        "dim_payment_summary": lambda: _merge(
+            DIM_PAYMENT_SUMMARY,
+            stored,
+            dims.payment_summary_rows(feeds.raw("order_headers"), feeds.typed("order_payments")),
+            load_ts,
+        ),
+        "dim_review": lambda: _merge(DIM_REVIEW, stored, dims.review_rows(feeds.typed("order_reviews")), load_ts),
+    })
+    geo = first["dim_geolocation"].rows()
     customers = dims.link_geolocation(
         dims.customer_rows(feeds.raw("shoppers")), "customer_zip_code_prefix", "customer_city", "customer_state", geo
     )
-    out["dim_customer"] = _merge(DIM_CUSTOMER, stored, customers, load_ts)
-    out["dim_product"] = _merge(
-        DIM_PRODUCT, stored, dims.product_rows(feeds.raw("products"), feeds.raw("category_translation")), load_ts
-    )
     sellers = dims.link_geolocation(
         dims.seller_rows(feeds.raw("sellers")), "seller_zip_code_prefix", "seller_city", "seller_state", geo
     )
-    out["dim_seller"] = _merge(DIM_SELLER, stored, sellers, load_ts)
-    out["dim_payment_summary"] = _merge(
-        DIM_PAYMENT_SUMMARY,
-        stored,
-        dims.payment_summary_rows(feeds.raw("order_headers"), feeds.typed("order_payments")),
-        load_ts,
-    )
-    out["dim_review"] = _merge(DIM_REVIEW, stored, dims.review_rows(feeds.typed("order_reviews")), load_ts)
-    return out
+    second = in_parallel({
+        "dim_customer": lambda: _merge(DIM_CUSTOMER, stored, customers, load_ts),
+        "dim_seller": lambda: _merge(DIM_SELLER, stored, sellers, load_ts),
+    })
+    merged = {**first, **second}
+    return {name: merged[name] for name in WAREHOUSE_TABLES if name in merged}
 
 
 def resolve_against(feeds: Feeds, tables: dict[str, DataFrame], items: DataFrame | None = None) -> FactBuild:
@@ -126,11 +150,11 @@ def warehouse_load(spark: SparkSession, feeds: Feeds, root: str, load_ts) -> Loa
     tables["fact_order_items"] = fact.rows()
 
     assert_constraints(tables)
-    skipped = fb.rejects.count()
-    counts = []
-    for name in WAREHOUSE_TABLES:
-        ins, upd = merged[name].counts()
-        counts.append((name, ins, upd, skipped if name == "fact_order_items" else 0))
+    tallies = in_parallel({name: merged[name].counts for name in WAREHOUSE_TABLES} | {"_rejects": fb.rejects.count})
+    skipped = tallies.pop("_rejects")
+    counts = [
+        (name, *tallies[name], skipped if name == "fact_order_items" else 0) for name in WAREHOUSE_TABLES
+    ]
     version = store.write_version(tables, load_ts)
     return LoadResult(version, counts, fb)
 

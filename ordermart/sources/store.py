@@ -14,8 +14,8 @@ The fact is stored partitioned by purchase month.
 
 from __future__ import annotations
 
-import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,13 +116,11 @@ class WarehouseStore:
         """Write all tables to a new attempt folder, then publish them together."""
         version, attempt = self.new_attempt()
         try:
-            for name, df in tables.items():
-                self.write_table(attempt, name, df)
+            # Tables are independent: write them as concurrent jobs.
+            with ThreadPoolExecutor(max_workers=max(1, min(8, len(tables)))) as pool:
+                for f in [pool.submit(self.write_table, attempt, n, df) for n, df in tables.items()]:
+                    f.result()
         except BaseException:
             self._remove_own(attempt)
             raise
         return self.publish(version, attempt, load_ts)
-
-
-def store_root(base: str, name: str) -> str:
-    return os.path.join(base, name)
