@@ -350,3 +350,11 @@ def vw_delivery_intelligence(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def annotated_top_categories(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return annotations.annotated_top_categories(built_warehouse(spark, feeds_dir), note_store_of(spark, feeds_dir))
+
+
+def repeat_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return questions.repeat_customers(built_warehouse(spark, feeds_dir))
+
+
+def seller_delivery_risk(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return questions.seller_delivery_risk(built_warehouse(spark, feeds_dir))

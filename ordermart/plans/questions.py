@@ -203,3 +203,31 @@ def adhoc_select(wh: Warehouse, query: str, max_rows: int | None = 100,
     text = query.strip().rstrip(";")
     df = wh.fact.sparkSession.sql(f"SELECT * FROM ({text}) AS adhoc")
     return df.limit(max_rows) if max_rows is not None else df
+
+
+def repeat_customers(wh: Warehouse) -> DataFrame:
+    """People (customer_unique_id) with more than one order, with their revenue
+    and first and last purchase."""
+    c = wh["dim_customer"].select("customer_sk", "customer_unique_id")
+    per_person = wh.fact.join(c, "customer_sk", "inner").groupBy("customer_unique_id").agg(
+        F.count_distinct("order_id").alias("total_orders"),
+        F.count(F.lit(1)).alias("total_order_items"),
+        F.sum("total_item_value").alias("total_revenue"),
+        F.min("order_purchase_timestamp").alias("first_purchase"),
+        F.max("order_purchase_timestamp").alias("last_purchase"),
+    )
+    return per_person.where(F.col("total_orders") > 1)
+
+
+def seller_delivery_risk(wh: Warehouse, k: int = 10) -> DataFrame:
+    """Sellers with at least mean seller revenue that are most often late."""
+    sellers = views.vw_seller_performance(wh)
+    big = sellers.sparkSession.sql(
+        "SELECT * FROM {s} WHERE total_revenue >= (SELECT avg(total_revenue) FROM {s})", s=sellers
+    )
+    order = [F.col("late_delivery_rate").desc(), F.col("total_revenue").desc(), F.col("seller_id").asc()]
+    r = ranked(big, order, k, "risk_rank")
+    return r.select(
+        "risk_rank", "seller_id", "seller_city", "seller_state", "total_orders", "total_revenue",
+        "late_delivery_rate", "average_delivery_days", "average_review_score",
+    ).orderBy("risk_rank")

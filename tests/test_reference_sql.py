@@ -20,7 +20,7 @@ KEYLESS_TABLES = {"dim_geolocation", "dim_customer", "dim_seller", "dim_product"
 NAMES = sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql") and f[:-4] not in KEYLESS_TABLES)
 ORDERED = {"monthly_trend", "performance_by_score", "top_categories", "top_sellers", "worst_delivery_months",
            "payment_mix", "top_states", "category_targets", "state_targets", "delivery_risk_targets",
-           "category_risk_signals", "profile_top_categories", "profile_state_revenue"}
+           "category_risk_signals", "profile_top_categories", "profile_state_revenue", "seller_delivery_risk"}
 
 
 def _folders():
