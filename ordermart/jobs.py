@@ -323,7 +323,9 @@ def annotation_rejects(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def annotation_load(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return note_store_of(spark, feeds_dir)
+    """Load every note document into a new note table and return what was stored."""
+    root = scratch_location(spark, "notes")
+    return annotations.load_note_table(notes_of(spark, feeds_dir), root, FIRST_LOAD)
 
 
 def annotation_load_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:

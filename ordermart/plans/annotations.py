@@ -167,6 +167,19 @@ def note_store(notes: DataFrame, first_load: dt.date = DEFAULT_FIRST_LOAD) -> Da
     )
 
 
+NOTE_TABLE = "dim_external_intelligence"
+
+
+def load_note_table(notes: DataFrame, root: str, load_ts, first_load: dt.date = DEFAULT_FIRST_LOAD) -> DataFrame:
+    """Compute the note store, publish it as its own versioned table under
+    ``root`` and return the published rows."""
+    from ..sources.store import WarehouseStore
+
+    store = WarehouseStore(notes.sparkSession, root)
+    version = store.write_version({NOTE_TABLE: note_store(notes, first_load)}, load_ts)
+    return store.read(version, [NOTE_TABLE])[NOTE_TABLE]
+
+
 def annotation_load_counts(notes: DataFrame) -> DataFrame:
     """Per document: items, rejected, renamed before it, inserted and updated keys."""
     items = validated_items(notes)

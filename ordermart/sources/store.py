@@ -66,13 +66,16 @@ class WarehouseStore:
         )
         return Version(int(rows[0]["version"]), rows[0]["path"]) if rows else None
 
-    def read(self, version: Version | None = None) -> dict[str, DataFrame]:
-        """Tables of a version (the current one by default); empty if none."""
+    def read(self, version: Version | None = None, names=None) -> dict[str, DataFrame]:
+        """Tables of a version (the current one by default); empty if none.
+
+        ``names`` defaults to the eight warehouse tables.
+        """
         v = version or self.current()
         if v is None:
             return {}
         out = {}
-        for name in WAREHOUSE_TABLES:
+        for name in names or WAREHOUSE_TABLES:
             p = f"{v.path}/{name}"
             if self._exists(p):
                 out[name] = self.read_table(p, name)
@@ -80,7 +83,9 @@ class WarehouseStore:
 
     def read_table(self, path: str, name: str) -> DataFrame:
         df = self.spark.read.parquet(path)
-        spec = WAREHOUSE_TABLES[name]
+        spec = WAREHOUSE_TABLES.get(name)
+        if spec is None:
+            return df
         cols = spec.column_names + [c for c in ("created_at", "updated_at") if c in df.columns]
         return df.select(*cols)
 
@@ -90,9 +95,9 @@ class WarehouseStore:
         return version, f"{self.root}/data/{version:06d}-{uuid.uuid4().hex[:10]}"
 
     def write_table(self, attempt: str, name: str, df: DataFrame) -> None:
-        spec = WAREHOUSE_TABLES[name]
+        spec = WAREHOUSE_TABLES.get(name)
         target = f"{attempt}/{name}"
-        if spec.partition_by:
+        if spec is not None and spec.partition_by:
             month = F.trunc(F.to_date("order_purchase_timestamp"), "MM").alias("purchase_month")
             # Rebalance lets adaptive execution split a busy month into several
             # files of the advisory size instead of one task per month.

@@ -186,3 +186,13 @@ def test_real_documents_match_sequential_load(spark, small_dir):
                for k, w in want.items())
     assert sorted(tuple(r) for r in annotations.annotation_load_counts(df).collect()) == sorted(counts)
     assert sorted(tuple(r) for r in annotations.annotation_rejects(df).collect()) == sorted(rejects)
+
+
+def test_note_table_is_written_and_read_back(spark, notes):
+    import tempfile
+
+    root = os.path.join(tempfile.mkdtemp(prefix="ordermart-notes-"), "notes")
+    stored = annotations.load_note_table(notes, root, dt.datetime(2024, 1, 1))
+    want, _, _ = sequential_load(DOCS)
+    assert sorted(tuple(r[f] for f in REQ) for r in stored.collect()) == sorted(want)
+    assert stored.columns[-1] == "load_count"
