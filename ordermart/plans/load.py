@@ -15,9 +15,10 @@ A load is one Spark application:
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,6 +66,7 @@ class LoadResult:
     version: Version
     counts: list[tuple[str, int, int, int]]  # (table, inserted, updated, skipped)
     fact_build: FactBuild
+    seconds: dict[str, float] = field(default_factory=dict)  # wall time per load phase
 
     def counts_frame(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(self.counts, LOAD_COUNT_COLUMNS)
@@ -140,23 +142,36 @@ def merge_fact(fact_rows: DataFrame, stored_fact: DataFrame | None, load_ts) ->
 def warehouse_load(spark: SparkSession, feeds: Feeds, root: str, load_ts) -> LoadResult:
     """Load the nine feeds into the store at ``root`` at time ``load_ts``."""
     checkpoint_root(spark)
+    seconds: dict[str, float] = {}
+    clock = time.perf_counter()
+
+    def lap(phase: str) -> None:
+        nonlocal clock
+        now = time.perf_counter()
+        seconds[phase] = round(now - clock, 3)
+        clock = now
+
     store = WarehouseStore(spark, root)
     stored = store.read()
     merged = merge_dimensions(feeds, stored, load_ts)
     tables = {name: m.rows() for name, m in merged.items()}
+    lap("dimensions")
     fb = resolve_against(feeds, tables)
     fact = merge_fact(fb.fact, stored.get("fact_order_items"), load_ts)
     merged["fact_order_items"] = fact
     tables["fact_order_items"] = fact.rows()
-
+    lap("fact")
     assert_constraints(tables)
+    lap("constraints")
     tallies = in_parallel({name: merged[name].counts for name in WAREHOUSE_TABLES} | {"_rejects": fb.rejects.count})
     skipped = tallies.pop("_rejects")
     counts = [
         (name, *tallies[name], skipped if name == "fact_order_items" else 0) for name in WAREHOUSE_TABLES
     ]
+    lap("counts")
     version = store.write_version(tables, load_ts)
-    return LoadResult(version, counts, fb)
+    lap("write_and_publish")
+    return LoadResult(version, counts, fb, seconds)
 
 
 def stored_warehouse(spark: SparkSession, root: str, version: Version | None = None) -> Warehouse:
