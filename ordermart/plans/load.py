@@ -42,8 +42,8 @@ from ..sources.feeds import Feeds
 from ..sources.store import Version, WarehouseStore
 from . import dimensions as dims
 from .checks import assert_constraints
-from .fact import FactBuild, build_fact, resolve_items
-from .warehouse import Warehouse
+from .fact import FactBuild
+from .warehouse import Warehouse, build_fact_from
 
 LOAD_COUNT_COLUMNS = "table_name string, inserted bigint, updated bigint, skipped bigint"
 
@@ -120,16 +120,8 @@ def merge_dimensions(feeds: Feeds, stored: dict[str, DataFrame], load_ts) -> dic
 
 
 def resolve_against(feeds: Feeds, tables: dict[str, DataFrame], items: DataFrame | None = None) -> FactBuild:
-    resolved = resolve_items(
-        items if items is not None else feeds.typed("order_items"),
-        feeds.typed("order_headers"),
-        tables["dim_customer"],
-        tables["dim_product"],
-        tables["dim_seller"],
-        tables["dim_payment_summary"],
-        tables["dim_review"],
-    )
-    return build_fact(resolved)
+    """Resolve item rows (all, or a batch) against the merged dimensions."""
+    return build_fact_from(feeds, tables, items)
 
 
 def merge_fact(fact_rows: DataFrame, stored_fact: DataFrame | None, load_ts) -> MergeResult:

@@ -95,8 +95,12 @@ class WarehouseStore:
         return version, f"{self.root}/data/{version:06d}-{uuid.uuid4().hex[:10]}"
 
     def write_table(self, attempt: str, name: str, df: DataFrame) -> None:
+        """Write one table; warehouse tables are cast to their declared types."""
         spec = WAREHOUSE_TABLES.get(name)
         target = f"{attempt}/{name}"
+        if spec is not None:
+            audit = [F.col(c).cast("timestamp").alias(c) for c in ("created_at", "updated_at") if c in df.columns]
+            df = df.select(*[F.col(c).cast(t).alias(c) for c, t in spec.columns], *audit)
         if spec is not None and spec.partition_by:
             month = F.trunc(F.to_date("order_purchase_timestamp"), "MM").alias("purchase_month")
             # Rebalance lets adaptive execution split a busy month into several
