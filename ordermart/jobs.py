@@ -35,8 +35,9 @@ def feeds_of(spark: SparkSession, feeds_dir: str) -> Feeds:
 
 
 def built_warehouse(spark: SparkSession, feeds_dir: str) -> Warehouse:
-    """All tables built lazily from the feeds, nothing stored."""
-    return build_warehouse(feeds_of(spark, feeds_dir))
+    """All tables built from the feeds without storing them; the dimensions
+    are checkpointed once so the fact and the view do not recompute them."""
+    return build_warehouse(feeds_of(spark, feeds_dir), checkpoint_dimensions=True)
 
 
 def loaded_warehouse(spark: SparkSession, feeds_dir: str) -> Warehouse:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
 from ..schemas import WAREHOUSE_TABLES
+from ..session import checkpoint_root
 from ..sources.feeds import Feeds
 from . import dimensions as dims
 from .fact import FactBuild, build_fact, resolve_items
@@ -28,7 +30,11 @@ class Warehouse:
 
 
 def build_dimensions(feeds: Feeds) -> dict[str, DataFrame]:
-    geo = dims.build_dim_geolocation(feeds)
+    return build_dimensions_with(feeds, dims.build_dim_geolocation(feeds))
+
+
+def build_dimensions_with(feeds: Feeds, geo: DataFrame) -> dict[str, DataFrame]:
+    """The seven dimensions, customers and sellers linked to ``geo``."""
     return {
         "dim_date": dims.build_dim_date(feeds),
         "dim_geolocation": geo,
@@ -54,9 +60,28 @@ def build_fact_from(feeds: Feeds, tables: dict[str, DataFrame], items: DataFrame
     return build_fact(resolved, keys)
 
 
-def build_warehouse(feeds: Feeds) -> Warehouse:
-    """All eight tables from the raw feeds, lazily, without storing anything."""
-    tables = build_dimensions(feeds)
+def materialize(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Checkpoint each table once, as concurrent jobs, so later plans read the
+    saved rows instead of recomputing them wherever they are referenced."""
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(tables)))) as pool:
+        futures = {name: pool.submit(df.checkpoint, True) for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def build_warehouse(feeds: Feeds, checkpoint_dimensions: bool = False) -> Warehouse:
+    """All eight tables from the raw feeds, without storing anything.
+
+    With ``checkpoint_dimensions`` the seven dimensions are computed once and
+    checkpointed (in ``spark.checkpoint.dir``) before the fact joins to them;
+    otherwise everything stays one lazy plan.
+    """
+    if checkpoint_dimensions:
+        checkpoint_root(feeds.spark)
+        geo = materialize({"dim_geolocation": dims.build_dim_geolocation(feeds)})["dim_geolocation"]
+        rest = {k: v for k, v in build_dimensions_with(feeds, geo).items() if k != "dim_geolocation"}
+        tables = {"dim_geolocation": geo, **materialize(rest)}
+    else:
+        tables = build_dimensions(feeds)
     fb = build_fact_from(feeds, tables)
     tables["fact_order_items"] = fb.fact
     assert set(tables) == set(WAREHOUSE_TABLES)
