@@ -104,3 +104,64 @@ def test_surrogate_keys_are_distinct(spark, small_dir, name):
     sk = [c for c in wh[name].columns if c.endswith("_sk")][0]
     df = wh[name]
     assert df.select(sk).distinct().count() == df.count()
+
+
+def _pandas(spark, folder, feed):
+    import pandas as pd
+
+    from ordermart.functions.text import MISSING_TOKENS
+
+    df = pd.read_parquet(os.path.join(folder, f"{feed}.parquet"))
+    for c in df.columns:
+        if df[c].dtype == object:
+            df[c] = df[c].where(~df[c].isin(MISSING_TOKENS), None)
+    return df
+
+
+@pytest.mark.parametrize("folder_index", [0, 1])
+def test_duplicate_key_counts_match_a_brute_force_count(spark, folder_index):
+    from ordermart.plans.profiling import DUPLICATE_KEY_CHECKS
+
+    folders = _folders()
+    if folder_index >= len(folders):
+        pytest.skip("no odd-rows copy of the tables")
+    folder = folders[folder_index]
+    got = {(r.feed, r.key_columns): r for r in jobs.profile_duplicate_keys(spark, folder).collect()}
+    for feed, keys in DUPLICATE_KEY_CHECKS:
+        df = _pandas(spark, folder, feed)
+        groups = df.groupby(keys, dropna=False).size()
+        row = got[(feed, ", ".join(keys))]
+        assert row.duplicate_rows == int((groups - 1).sum()), (feed, keys)
+        dup_text = {"|".join("" if pd_isna(v) else _text(v) for v in (k if isinstance(k, tuple) else (k,)))
+                    for k, n in groups.items() if n > 1}
+        assert len(row.example_keys) == min(10, len(dup_text))
+        assert set(row.example_keys) <= dup_text, (feed, keys)
+
+
+def pd_isna(v):
+    import pandas as pd
+
+    return v is None or (not isinstance(v, str) and pd.isna(v))
+
+
+def _text(v):
+    """A key part as Spark renders it when cast to text."""
+    return repr(v) if isinstance(v, float) else str(v)
+
+
+@pytest.mark.parametrize("folder_index", [0, 1])
+def test_orphan_key_counts_match_a_brute_force_count(spark, folder_index):
+    from ordermart.plans.profiling import ORPHAN_LINKS
+
+    folders = _folders()
+    if folder_index >= len(folders):
+        pytest.skip("no odd-rows copy of the tables")
+    folder = folders[folder_index]
+    got = {(r.child, r.parent): r for r in jobs.profile_orphan_keys(spark, folder).collect()}
+    for child, ccol, parent, pcol in ORPHAN_LINKS:
+        values = set(_pandas(spark, folder, child)[ccol].dropna().tolist())
+        parents = set(_pandas(spark, folder, parent)[pcol].dropna().tolist())
+        missing = {str(int(v)) if isinstance(v, float) else str(v) for v in values - parents}
+        row = got[(f"{child}.{ccol}", f"{parent}.{pcol}")]
+        assert row.missing_count == len(missing)
+        assert set(row.examples) <= missing and len(row.examples) == min(5, len(missing))
