@@ -196,3 +196,36 @@ def test_note_table_is_written_and_read_back(spark, notes):
     want, _, _ = sequential_load(DOCS)
     assert sorted(tuple(r[f] for f in REQ) for r in stored.collect()) == sorted(want)
     assert stored.columns[-1] == "load_count"
+
+
+def test_note_views_join_every_matching_note(spark, small_dir):
+    from ordermart.plans import views
+    from ordermart.plans.warehouse import build_warehouse
+    from ordermart.sources.feeds import Feeds
+
+    feeds = Feeds(spark, small_dir)
+    wh = build_warehouse(feeds, checkpoint_dimensions=True)
+    store = annotations.note_store(feeds.raw("market_notes")).collect()
+    cats = views.vw_product_category_performance(wh).collect()
+    cat_notes = [n for n in store if n.intelligence_track == "product_category_market"
+                 and n.entity_type == "product_category"]
+    want = sorted((c.product_category_name_english, n.search_query, c.total_revenue)
+                  for c in cats for n in cat_notes if n.entity_value == c.product_category_name_english)
+    got = annotations.vw_product_category_intelligence(wh, spark.createDataFrame(store)).collect()
+    assert sorted((r.product_category_name_english, r.search_query, r.total_revenue) for r in got) == want
+
+    top = annotations.annotated_top_categories(wh, spark.createDataFrame(store)).collect()
+    ordered = sorted(want, key=lambda t: (-t[2], t[0], t[1]))[:5]
+    assert [(r.revenue_rank, r.product_category_name_english, r.total_revenue) for r in top] == [
+        (i + 1, t[0], t[2]) for i, t in enumerate(ordered)]
+
+    states = views.state_rollup(views.vw_geographic_revenue(wh), keep_null_state=False).collect()
+    geo_notes = [n for n in store if n.intelligence_track == "geographic_logistics"
+                 and n.entity_type == "customer_state"]
+    want_geo = sorted((s.customer_state, n.search_query) for s in states for n in geo_notes
+                      if n.entity_value == s.customer_state)
+    got_geo = annotations.vw_geographic_intelligence(wh, spark.createDataFrame(store)).collect()
+    assert sorted((r.customer_state, r.search_query) for r in got_geo) == want_geo
+
+    delivery = annotations.vw_delivery_intelligence(spark.createDataFrame(store)).collect()
+    assert len(delivery) == sum(n.intelligence_track == "delivery_customer_experience" for n in store)
