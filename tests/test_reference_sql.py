@@ -7,7 +7,7 @@ import os
 import pytest
 
 from ordermart import jobs
-from ordermart.plans import annotations, checks, dimensions, profiling, questions, views
+from ordermart.plans import questions, views
 from ordermart.plans.metrics import metric_query
 from ordermart.plans.warehouse import build_warehouse
 from ordermart.sources.feeds import Feeds
