@@ -303,12 +303,21 @@ def category_risk_signals(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def adhoc_select(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """A trusted caller's query over tables and views, with the default row cap."""
     wh = built_warehouse(spark, feeds_dir)
+    store = note_store_of(spark, feeds_dir)
+    notes = {
+        "dim_external_intelligence": store,
+        "vw_product_category_intelligence": annotations.vw_product_category_intelligence(wh, store),
+        "vw_geographic_intelligence": annotations.vw_geographic_intelligence(wh, store),
+        "vw_delivery_intelligence": annotations.vw_delivery_intelligence(store),
+    }
     return questions.adhoc_select(
         wh,
-        "SELECT customer_state, sum(total_revenue) AS revenue, sum(total_orders) AS orders "
-        "FROM vw_geographic_revenue GROUP BY customer_state ORDER BY revenue DESC, customer_state",
+        "SELECT g.customer_state, sum(g.total_revenue) AS revenue, sum(g.total_orders) AS orders, "
+        "count(DISTINCT i.search_query) AS notes "
+        "FROM vw_geographic_revenue g LEFT JOIN vw_geographic_intelligence i ON i.customer_state = g.customer_state "
+        "GROUP BY g.customer_state ORDER BY revenue DESC, g.customer_state",
         max_rows=100,
-        extra={"dim_external_intelligence": note_store_of(spark, feeds_dir)},
+        extra=notes,
     )
 
 
