@@ -111,10 +111,10 @@ def _pandas(spark, folder, feed):
 
     from ordermart.functions.text import MISSING_TOKENS
 
-    df = pd.read_parquet(os.path.join(folder, f"{feed}.parquet"))
+    df = pd.read_parquet(os.path.join(folder, f"{feed}.parquet"), dtype_backend="numpy_nullable")
     for c in df.columns:
-        if df[c].dtype == object:
-            df[c] = df[c].where(~df[c].isin(MISSING_TOKENS), None)
+        if pd.api.types.is_string_dtype(df[c]):
+            df[c] = df[c].mask(df[c].isin(MISSING_TOKENS))
     return df
 
 
@@ -141,7 +141,7 @@ def test_duplicate_key_counts_match_a_brute_force_count(spark, folder_index):
 def pd_isna(v):
     import pandas as pd
 
-    return v is None or (not isinstance(v, str) and pd.isna(v))
+    return v is None or v is pd.NA or (isinstance(v, float) and v != v)
 
 
 def _text(v):
@@ -161,7 +161,7 @@ def test_orphan_key_counts_match_a_brute_force_count(spark, folder_index):
     for child, ccol, parent, pcol in ORPHAN_LINKS:
         values = set(_pandas(spark, folder, child)[ccol].dropna().tolist())
         parents = set(_pandas(spark, folder, parent)[pcol].dropna().tolist())
-        missing = {str(int(v)) if isinstance(v, float) else str(v) for v in values - parents}
+        missing = {str(v) for v in values - parents}
         row = got[(f"{child}.{ccol}", f"{parent}.{pcol}")]
         assert row.missing_count == len(missing)
         assert set(row.examples) <= missing and len(row.examples) == min(5, len(missing))
