@@ -17,9 +17,10 @@ def to_money(col: Column) -> Column:
     """Exact cents: a double written with two decimals keeps that value.
 
     Casting a double to DECIMAL rounds its shortest decimal form half up,
-    so 345.67 stays 345.67 and 0.125 becomes 0.13.
+    so 345.67 stays 345.67 and 0.125 becomes 0.13.  An amount too large for
+    the type becomes NULL, which the required-measure checks then report.
     """
-    return col.cast(MONEY)
+    return col.try_cast(MONEY)
 
 
 def safe_ratio(numerator: Column, denominator: Column) -> Column:

@@ -215,9 +215,9 @@ def product_rows(products: DataFrame, translation: DataFrame) -> DataFrame:
     )
     t = translation_lookup(translation)
     joined = named.join(t, named["product_category_name"] == t["_t_name"], "left")
-    size = {c: F.col(c).cast("decimal(12,2)") for c in
+    size = {c: F.col(c).try_cast("decimal(12,2)") for c in
             ["product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm"]}
-    volume = (size["product_length_cm"] * size["product_height_cm"] * size["product_width_cm"]).cast(
+    volume = (size["product_length_cm"] * size["product_height_cm"] * size["product_width_cm"]).try_cast(
         "decimal(18,2)"
     )
     return joined.select(

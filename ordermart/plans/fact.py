@@ -132,7 +132,7 @@ def resolve_items(
         "shipping_limit_date",
         F.col("price").cast(MONEY).alias("product_revenue"),
         F.col("freight_value").cast(MONEY).alias("freight_value"),
-        (F.col("price") + F.col("freight_value")).cast(MONEY).alias("total_item_value"),
+        (F.col("price") + F.col("freight_value")).try_cast(MONEY).alias("total_item_value"),
         calendar_day_diff(delivered, purchased).alias("delivery_days"),
         calendar_day_diff(estimated, purchased).alias("estimated_delivery_days"),
         calendar_day_diff(delivered, estimated).alias("delay_days"),

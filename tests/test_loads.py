@@ -54,8 +54,10 @@ def test_load_stores_exactly_the_built_tables(spark):
     result = load.warehouse_load(spark, feeds, root, T1)
     stored = load.stored_warehouse(spark, root)
     built = build_warehouse(feeds)
-    for name in WAREHOUSE_TABLES:
+    for name, spec in WAREHOUSE_TABLES.items():
         assert _keyless(stored[name]) == _keyless(built[name]), name
+        types = {f.name: f.dataType.simpleString() for f in stored[name].schema.fields}
+        assert [(c, types[c]) for c, _ in spec.columns] == spec.columns, name
         stamps = stored[name].select("created_at", "updated_at").distinct().collect()
         assert [tuple(s) for s in stamps] == [(T1, T1)]
     counts = {c[0]: c[1:] for c in result.counts}
