@@ -31,6 +31,7 @@ SECOND_LOAD = dt.datetime(2024, 1, 2, 0, 0, 0)
 
 
 def feeds_of(spark: SparkSession, feeds_dir: str) -> Feeds:
+    """The raw feeds of one export folder."""
     return Feeds(spark, feeds_dir)
 
 
@@ -48,10 +49,12 @@ def loaded_warehouse(spark: SparkSession, feeds_dir: str) -> Warehouse:
 
 
 def notes_of(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The curated note documents of one export folder."""
     return feeds_of(spark, feeds_dir).raw("market_notes")
 
 
 def note_store_of(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The note table after loading every note document."""
     return annotations.note_store(notes_of(spark, feeds_dir))
 
 
@@ -59,6 +62,7 @@ def note_store_of(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def orders_feed_typing(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The order feed typed, with a per-row count of unreadable time text."""
     raw = feeds_of(spark, feeds_dir).raw("order_headers")
     return raw.select(
         "order_id", "customer_id", "order_status",
@@ -68,6 +72,7 @@ def orders_feed_typing(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def items_feed_typing(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The item feed typed: exact money, parsed shipping limits, missing tokens as NULL."""
     return feeds_of(spark, feeds_dir).typed("order_items").select(
         "line_no", "order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date", "price",
         "freight_value",
@@ -78,48 +83,59 @@ def items_feed_typing(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Calendar rows for every date observed in order, item and review times."""
     return dimensions.build_dim_date(feeds_of(spark, feeds_dir))
 
 
 def dim_geolocation(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """One canonical city, state and centroid per ZIP prefix."""
     return dimensions.build_dim_geolocation(feeds_of(spark, feeds_dir))
 
 
 def dim_customer(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """First record per customer id, cleaned, linked to its geolocation."""
     feeds = feeds_of(spark, feeds_dir)
     return dimensions.build_dim_customer(feeds, dimensions.build_dim_geolocation(feeds))
 
 
 def dim_seller(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """First record per seller id, cleaned, linked to its geolocation."""
     feeds = feeds_of(spark, feeds_dir)
     return dimensions.build_dim_seller(feeds, dimensions.build_dim_geolocation(feeds))
 
 
 def dim_product(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """First record per product id with defaulted, translated category and volume."""
     return dimensions.build_dim_product(feeds_of(spark, feeds_dir))
 
 
 def dim_payment_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """One payment summary per order, unpaid orders included."""
     return dimensions.build_dim_payment_summary(feeds_of(spark, feeds_dir))
 
 
 def dim_review(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """One canonical review per order with its review count and response days."""
     return dimensions.build_dim_review(feeds_of(spark, feeds_dir))
 
 
 def fact_order_items(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The order-item fact with resolved keys, amounts, day counts and lateness."""
     return built_warehouse(spark, feeds_dir).fact
 
 
 def fact_rejects(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Item rows that miss a required key, with the names of the missing keys."""
     return built_warehouse(spark, feeds_dir).fact_build.rejects
 
 
 def normalized_city_names(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every raw city spelling with its normalized form."""
     return dimensions.normalized_city_names(feeds_of(spark, feeds_dir))
 
 
 def orders_without_payments(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Orders that have no payment row."""
     feeds = feeds_of(spark, feeds_dir)
     return dimensions.orders_without_payments(feeds.raw("order_headers"), feeds.raw("order_payments"))
 
@@ -128,32 +144,39 @@ def orders_without_payments(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def warehouse_load(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Load the feeds into a new store; rows inserted, updated and skipped per table."""
     root = scratch_location(spark, "warehouse")
     return load_into(spark, feeds_of(spark, feeds_dir), root, FIRST_LOAD).counts_frame(spark)
 
 
 def warehouse_reload(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Load twice on the same feeds; what the second load kept and moved."""
     root = scratch_location(spark, "warehouse")
     return reload_into(spark, feeds_of(spark, feeds_dir), root, FIRST_LOAD, SECOND_LOAD)
 
 
 def constraint_check(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Violations per declared rule over the freshly built tables."""
     return checks.constraint_check(built_warehouse(spark, feeds_dir).tables)
 
 
 def check_required_keys(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """NULL counts of the six required fact keys after a load."""
     return checks.check_required_keys(loaded_warehouse(spark, feeds_dir))
 
 
 def check_nullable_keys(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """NULL counts of the six optional fact keys after a load."""
     return checks.check_nullable_keys(loaded_warehouse(spark, feeds_dir))
 
 
 def check_delivery_metrics(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Whether late count, late rate and day averages can be computed after a load."""
     return checks.check_delivery_metrics(loaded_warehouse(spark, feeds_dir))
 
 
 def check_review_metric(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Whether the mean canonical review score can be computed after a load."""
     return checks.check_review_metric(loaded_warehouse(spark, feeds_dir))
 
 
@@ -161,50 +184,62 @@ def check_review_metric(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def profile_shape(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Rows, column count and column names of each raw feed."""
     return profiling.profile_shape(feeds_of(spark, feeds_dir))
 
 
 def profile_missing(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Missing values per raw column, where there are any."""
     return profiling.profile_missing(feeds_of(spark, feeds_dir))
 
 
 def profile_duplicate_rows(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Surplus identical rows per raw feed."""
     return profiling.profile_duplicate_rows(feeds_of(spark, feeds_dir))
 
 
 def profile_duplicate_keys(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Surplus rows for the business keys checked before loading, with examples."""
     return profiling.profile_duplicate_keys(feeds_of(spark, feeds_dir))
 
 
 def profile_orphan_keys(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Child key values with no parent for the links between feeds, with examples."""
     return profiling.profile_orphan_keys(feeds_of(spark, feeds_dir))
 
 
 def profile_date_ranges(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Earliest, latest and missing values of the five order times."""
     return profiling.profile_date_ranges(feeds_of(spark, feeds_dir))
 
 
 def profile_date_anomalies(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Orders with out-of-sequence times and late deliveries."""
     return profiling.profile_date_anomalies(feeds_of(spark, feeds_dir))
 
 
 def profile_raw_kpis(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Headline figures straight from the raw feeds."""
     return profiling.profile_raw_kpis(feeds_of(spark, feeds_dir))
 
 
 def profile_value_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Frequencies of raw order statuses and payment types."""
     return profiling.profile_value_counts(feeds_of(spark, feeds_dir))
 
 
 def profile_state_revenue(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Raw item revenue by the raw customer state of the order."""
     return profiling.profile_state_revenue(feeds_of(spark, feeds_dir))
 
 
 def profile_top_categories(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The twenty English categories with the most raw item revenue."""
     return profiling.profile_top_categories(feeds_of(spark, feeds_dir))
 
 
 def duplicate_members(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every raw customer row whose id occurs more than once."""
     return profiling.customer_duplicate_members(feeds_of(spark, feeds_dir))
 
 
@@ -221,82 +256,102 @@ def metric_query(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def vw_sales_overview(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The one-row summary of revenue, orders and service metrics."""
     return views.vw_sales_overview(built_warehouse(spark, feeds_dir))
 
 
 def vw_monthly_revenue(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Revenue, orders and service metrics per purchase month."""
     return views.vw_monthly_revenue(built_warehouse(spark, feeds_dir))
 
 
 def vw_product_category_performance(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Revenue, orders and service metrics per product category."""
     return views.vw_product_category_performance(built_warehouse(spark, feeds_dir))
 
 
 def vw_seller_performance(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Revenue, orders and service metrics per seller."""
     return views.vw_seller_performance(built_warehouse(spark, feeds_dir))
 
 
 def vw_delivery_performance(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Delivery counts, lateness and day averages per month and status."""
     return views.vw_delivery_performance(built_warehouse(spark, feeds_dir))
 
 
 def vw_customer_satisfaction(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Revenue, delivery and response metrics per review score."""
     return views.vw_customer_satisfaction(built_warehouse(spark, feeds_dir))
 
 
 def vw_payment_analysis(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Revenue and service metrics per payment profile."""
     return views.vw_payment_analysis(built_warehouse(spark, feeds_dir))
 
 
 def vw_geographic_revenue(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Revenue and service metrics per customer state, city and linked place."""
     return views.vw_geographic_revenue(built_warehouse(spark, feeds_dir))
 
 
 def executive_kpis(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The nine headline metrics in one row."""
     return questions.executive_kpis(built_warehouse(spark, feeds_dir))
 
 
 def monthly_trend(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Revenue, orders and order value per purchase month, oldest first."""
     return questions.monthly_trend(built_warehouse(spark, feeds_dir))
 
 
 def top_categories(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The ten categories with the most revenue."""
     return questions.top_categories(built_warehouse(spark, feeds_dir))
 
 
 def top_sellers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The ten sellers with the most revenue."""
     return questions.top_sellers(built_warehouse(spark, feeds_dir))
 
 
 def worst_delivery_months(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The ten purchase months with the highest late rate among delivered orders."""
     return questions.worst_delivery_months(built_warehouse(spark, feeds_dir))
 
 
 def performance_by_score(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Orders, revenue, delivery and response time across review scores."""
     return questions.performance_by_score(built_warehouse(spark, feeds_dir))
 
 
 def payment_mix(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every payment profile ranked by revenue."""
     return questions.payment_mix(built_warehouse(spark, feeds_dir))
 
 
 def top_states(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The ten customer states with the most revenue, rolled up from places."""
     return questions.top_states(built_warehouse(spark, feeds_dir))
 
 
 def category_targets(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The ten highest-revenue categories to research for market notes."""
     return questions.category_targets(built_warehouse(spark, feeds_dir))
 
 
 def state_targets(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The five highest-revenue customer states to research for logistics notes."""
     return questions.state_targets(built_warehouse(spark, feeds_dir))
 
 
 def delivery_risk_targets(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The five most often late categories among those with at least mean revenue."""
     return questions.delivery_risk_targets(built_warehouse(spark, feeds_dir))
 
 
 def category_risk_signals(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The five highest-revenue categories with lateness, score and freight share."""
     return questions.category_risk_signals(built_warehouse(spark, feeds_dir))
 
 
@@ -325,10 +380,12 @@ def adhoc_select(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def json_items_ingest(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every element of every note document's items array."""
     return unpack_items(notes_of(spark, feeds_dir))
 
 
 def annotation_rejects(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Note items that fail validation, with the first reason found."""
     return annotations.annotation_rejects(notes_of(spark, feeds_dir))
 
 
@@ -339,34 +396,42 @@ def annotation_load(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def annotation_load_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per note document: items, rejected, renamed, inserted and updated keys."""
     return annotations.annotation_load_counts(notes_of(spark, feeds_dir))
 
 
 def legacy_entity_type_rename(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Rename the older entity type after loading the first note document."""
     return annotations.legacy_entity_type_rename(notes_of(spark, feeds_dir))
 
 
 def vw_product_category_intelligence(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Category performance joined to category market notes."""
     return annotations.vw_product_category_intelligence(
         built_warehouse(spark, feeds_dir), note_store_of(spark, feeds_dir)
     )
 
 
 def vw_geographic_intelligence(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """State rollups joined to regional logistics notes."""
     return annotations.vw_geographic_intelligence(built_warehouse(spark, feeds_dir), note_store_of(spark, feeds_dir))
 
 
 def vw_delivery_intelligence(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The delivery and customer-experience notes."""
     return annotations.vw_delivery_intelligence(note_store_of(spark, feeds_dir))
 
 
 def annotated_top_categories(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The five annotated categories with the most revenue."""
     return annotations.annotated_top_categories(built_warehouse(spark, feeds_dir), note_store_of(spark, feeds_dir))
 
 
 def repeat_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """People with more than one order, with revenue and purchase span."""
     return questions.repeat_customers(built_warehouse(spark, feeds_dir))
 
 
 def seller_delivery_risk(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The ten most often late sellers among those with at least mean revenue."""
     return questions.seller_delivery_risk(built_warehouse(spark, feeds_dir))
