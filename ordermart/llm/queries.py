@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import byte_bpe, html_text, language, line_quality, packing, secret_scan, token_files, top_k
+from ordermart.llm import byte_bpe, html_text, language, line_quality, near_duplicates, packing, secret_scan, token_files, top_k
 from ordermart.session import scratch_location
 
 
@@ -72,3 +72,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     pages = _table(spark, folder, "pages").select(F.struct("page_id", "url").alias("page"), "html")
     return html_text.extract_text(pages, key="page").select("page.page_id", "page.url", "text", "n_chars")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near duplicates of every document."""
+    return near_duplicates.near_duplicate_classes(_table(spark, folder, "documents"))
