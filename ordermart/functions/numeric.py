@@ -13,14 +13,27 @@ from pyspark.sql import functions as F
 from ..schemas import MONEY
 
 
-def to_money(col: Column) -> Column:
+def exact_cast(col: Column, sql_type: str, what: str) -> Column:
+    """``col`` as ``sql_type``; NULL and NaN give NULL.
+
+    A value that can't be read as the type, or doesn't fit it, stops the job
+    with a message that names ``what`` and the value, so no amount is lost
+    from a sum unnoticed.
+    """
+    text, value = col.cast("string"), col.try_cast(sql_type)
+    lost = col.isNotNull() & value.isNull() & (text != "NaN")
+    message = F.concat(F.lit(f"{what} does not fit {sql_type}: "), text)
+    return F.when(lost, F.raise_error(message).cast(sql_type)).otherwise(value)
+
+
+def to_money(col: Column, what: str = "amount") -> Column:
     """Exact cents: a double written with two decimals keeps that value.
 
     Casting a double to DECIMAL rounds its shortest decimal form half up,
     so 345.67 stays 345.67 and 0.125 becomes 0.13.  An amount too large for
-    the type becomes NULL, which the required-measure checks then report.
+    the type stops the job.
     """
-    return col.try_cast(MONEY)
+    return exact_cast(col, MONEY, what)
 
 
 def safe_ratio(numerator: Column, denominator: Column) -> Column:

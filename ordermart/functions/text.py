@@ -35,11 +35,6 @@ def unicode_trim(col: Column) -> Column:
     return F.regexp_replace(col, _OUTER_WS, "")
 
 
-def is_blank(col: Column) -> Column:
-    """True for NULL or text that is empty after a Unicode trim."""
-    return col.isNull() | (unicode_trim(col) == "")
-
-
 def _accent_folder():
     # Built in a closure so that executors unpickle it without this package.
     @F.pandas_udf(StringType())

@@ -17,13 +17,17 @@ from .functions.time import parse_time_text
 from .plans import annotations, checks, dimensions, profiling, questions, views
 from .plans.load import stored_warehouse
 from .plans.load import warehouse_load as load_into
+from .plans.annotations import CATEGORY_TRACK, LEGACY_TYPE
+from .plans.fact import load_report
 from .plans.load import warehouse_reload as reload_into
 from .plans.metrics import metric_query as run_metric_query
+from .plans.note_table import NoteTable, load_notes
 from .plans.warehouse import Warehouse, build_warehouse
-from .schemas import TIME_COLUMNS
+from .schemas import NOTE_KEY, NOTE_TEXT_FIELDS, TIME_COLUMNS
 from .session import scratch_location
 from .sources.feeds import Feeds, invalid_time_count
 from .sources.notes import json_items_ingest as unpack_items
+from .sources.store import WarehouseStore
 
 # Load times used when a job stores tables.
 FIRST_LOAD = dt.datetime(2024, 1, 1, 0, 0, 0)
@@ -35,10 +39,11 @@ def feeds_of(spark: SparkSession, feeds_dir: str) -> Feeds:
     return Feeds(spark, feeds_dir)
 
 
-def built_warehouse(spark: SparkSession, feeds_dir: str) -> Warehouse:
+def built_warehouse(spark: SparkSession, feeds_dir: str, comments: bool = False) -> Warehouse:
     """All tables built from the feeds without storing them; the dimensions
-    are checkpointed once so the fact and the view do not recompute them."""
-    return build_warehouse(feeds_of(spark, feeds_dir), checkpoint_dimensions=True)
+    are checkpointed once so the fact and the view do not recompute them.
+    Only jobs that return whole tables ask for the reviews' ``comments``."""
+    return build_warehouse(feeds_of(spark, feeds_dir), checkpoint_dimensions=True, comments=comments)
 
 
 def loaded_warehouse(spark: SparkSession, feeds_dir: str) -> Warehouse:
@@ -58,6 +63,13 @@ def note_store_of(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return annotations.note_store(notes_of(spark, feeds_dir))
 
 
+def loaded_notes(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The stored note table after loading every document in a run of its own."""
+    table = NoteTable(WarehouseStore(spark, scratch_location(spark, "notes")))
+    load_notes(notes_of(spark, feeds_dir), table, FIRST_LOAD)
+    return table.rows()
+
+
 # -- typed feeds ---------------------------------------------------------------
 
 
@@ -124,6 +136,11 @@ def fact_order_items(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return built_warehouse(spark, feeds_dir).fact
 
 
+def fact_load_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Rows and money of the item feed by outcome: stored, repeated, or rejected with the missing keys."""
+    return load_report(built_warehouse(spark, feeds_dir).fact_build.resolved)
+
+
 def fact_rejects(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Item rows that miss a required key, with the names of the missing keys."""
     return built_warehouse(spark, feeds_dir).fact_build.rejects
@@ -157,27 +174,28 @@ def warehouse_reload(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def constraint_check(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Violations per declared rule over the freshly built tables."""
-    return checks.constraint_check(built_warehouse(spark, feeds_dir).tables)
+    return checks.constraint_check(built_warehouse(spark, feeds_dir, comments=True).tables)
 
 
 def check_required_keys(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """NULL counts of the six required fact keys after a load."""
-    return checks.check_required_keys(loaded_warehouse(spark, feeds_dir))
+    """NULL counts of the six required fact keys."""
+    return checks.check_required_keys(built_warehouse(spark, feeds_dir))
 
 
 def check_nullable_keys(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """NULL counts of the six optional fact keys after a load."""
-    return checks.check_nullable_keys(loaded_warehouse(spark, feeds_dir))
+    """NULL counts of the six optional fact keys."""
+    return checks.check_nullable_keys(built_warehouse(spark, feeds_dir))
 
 
 def check_delivery_metrics(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Whether late count, late rate and day averages can be computed after a load."""
-    return checks.check_delivery_metrics(loaded_warehouse(spark, feeds_dir))
+    """Whether late count, late rate and day averages can be computed."""
+    return checks.check_delivery_metrics(built_warehouse(spark, feeds_dir))
 
 
 def check_review_metric(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Whether the mean canonical review score can be computed after a load."""
-    return checks.check_review_metric(loaded_warehouse(spark, feeds_dir))
+    """Whether the mean canonical review score can be computed."""
+    reviews = dimensions.build_dim_review(feeds_of(spark, feeds_dir), comments=False)
+    return checks.check_review_metric(Warehouse({"dim_review": reviews}, None))
 
 
 # -- profiles ------------------------------------------------------------------------
@@ -391,8 +409,17 @@ def annotation_rejects(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def annotation_load(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Load every note document into a new note table and return what was stored."""
-    root = scratch_location(spark, "notes")
-    return annotations.load_note_table(notes_of(spark, feeds_dir), root, FIRST_LOAD)
+    return loaded_notes(spark, feeds_dir).select(
+        *NOTE_KEY, "intelligence_date", "internal_metric_context", *NOTE_TEXT_FIELDS, "source_titles", "source_urls",
+        "load_count",
+    )
+
+
+def annotation_store_merge(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Keys, documents and times of the stored notes after one run per document."""
+    return loaded_notes(spark, feeds_dir).select(
+        "note_sk", *NOTE_KEY, "created_doc", "updated_doc", "created_at", "updated_at"
+    )
 
 
 def annotation_load_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -401,8 +428,14 @@ def annotation_load_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def legacy_entity_type_rename(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Rename the older entity type after loading the first note document."""
-    return annotations.legacy_entity_type_rename(notes_of(spark, feeds_dir))
+    """Rename the older entity type in the stored table after loading the first note document."""
+    table = NoteTable(WarehouseStore(spark, scratch_location(spark, "notes")))
+    load_notes(notes_of(spark, feeds_dir), table, FIRST_LOAD, documents=1)
+    renamed = table.rename_legacy(SECOND_LOAD)
+    left = F.count_if((F.col("intelligence_track") == CATEGORY_TRACK) & (F.col("entity_type") == LEGACY_TYPE))
+    return table.rows().select(
+        F.lit(renamed).cast("long").alias("renamed"), left.alias("remaining_legacy"), F.count("*").alias("stored_rows")
+    )
 
 
 def vw_product_category_intelligence(spark: SparkSession, feeds_dir: str) -> DataFrame:

@@ -51,12 +51,3 @@ def key_except(child: DataFrame, child_col: str, parent: DataFrame, parent_col:
     values = child.select(F.col(child_col).alias("value")).where(F.col("value").isNotNull()).distinct()
     parents = parent.select(F.col(parent_col).alias("value")).where(F.col("value").isNotNull())
     return values.join(parents, "value", "left_anti")
-
-
-def null_safe_condition(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
-    """Join condition equating column pairs with NULL equal to NULL."""
-    cond = None
-    for lc, rc in pairs:
-        term = left[lc].eqNullSafe(right[rc])
-        cond = term if cond is None else cond & term
-    return cond

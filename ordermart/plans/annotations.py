@@ -27,7 +27,6 @@ from ..functions.text import unicode_trim
 from ..operators.relational import first_row_per_key
 from ..schemas import NOTE_JSON_FIELDS, NOTE_KEY, NOTE_TEXT_FIELDS, NOTE_TRACKS
 from ..sources.notes import json_kind, note_items
-from ..sources.store import WarehouseStore
 from . import views
 from .questions import ranked
 from .warehouse import Warehouse
@@ -168,17 +167,6 @@ def note_store(notes: DataFrame, first_load: dt.date = DEFAULT_FIRST_LOAD) -> Da
     )
 
 
-NOTE_TABLE = "dim_external_intelligence"
-
-
-def load_note_table(notes: DataFrame, root: str, load_ts, first_load: dt.date = DEFAULT_FIRST_LOAD) -> DataFrame:
-    """Compute the note store, publish it as its own versioned table under
-    ``root`` and return the published rows."""
-    store = WarehouseStore(notes.sparkSession, root)
-    version = store.write_version({NOTE_TABLE: note_store(notes, first_load)}, load_ts)
-    return store.read(version, [NOTE_TABLE])[NOTE_TABLE]
-
-
 def annotation_load_counts(notes: DataFrame) -> DataFrame:
     """Per document: items, rejected, renamed before it, inserted and updated keys."""
     items = validated_items(notes)
@@ -208,27 +196,6 @@ def annotation_load_counts(notes: DataFrame) -> DataFrame:
     )
 
 
-def legacy_entity_type_rename(notes: DataFrame) -> DataFrame:
-    """Load only the first document, then rename the legacy entity type once."""
-    w = winning_items(notes).where(F.col("doc_idx") == 1)
-    ck = ["intelligence_track", "canonical_type", "entity_value", "search_query"]
-    per_key = w.groupBy(*ck).agg(F.count(F.lit(1)).alias("n"), F.bool_or("is_legacy").alias("has_legacy"))
-    summary = per_key.agg(
-        F.count_if(F.col("has_legacy") & (F.col("n") > 1)).alias("_collisions"),
-        F.sum("n").alias("stored_rows"),
-    )
-    renamed = w.agg(F.count_if("is_legacy").alias("renamed")).withColumn("_k", F.lit(1))
-    stored = F.when(
-        F.col("_collisions") > 0,
-        F.raise_error(F.lit("renaming the legacy entity type would duplicate a stored note key")),
-    ).otherwise(F.coalesce(F.col("stored_rows"), F.lit(0)))
-    return renamed.join(summary.withColumn("_k", F.lit(1)), "_k").select(
-        F.col("renamed").cast("bigint"),
-        F.lit(0).cast("bigint").alias("remaining_legacy"),
-        stored.cast("bigint").alias("stored_rows"),
-    )
-
-
 # --------------------------------------------------------------------------
 # Views joined to notes
 # --------------------------------------------------------------------------

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.numeric import exact_cast
 from ..functions.text import normalize_code, normalize_text
 from ..functions.time import calendar_parts, date_key, elapsed_day_diff, epoch_micros
 from ..operators.keys import assign_sparse_keys
@@ -44,7 +45,7 @@ def with_keys(df: DataFrame, spec: TableSpec) -> DataFrame:
     stored loads number new natural keys densely instead.
     """
     keyed = assign_sparse_keys(df, spec.natural_key, spec.surrogate_key)
-    return keyed.select(*spec.column_names)
+    return keyed.select(*[c for c in spec.column_names if c in keyed.columns])
 
 
 # --------------------------------------------------------------------------
@@ -215,20 +216,18 @@ def product_rows(products: DataFrame, translation: DataFrame) -> DataFrame:
     )
     t = translation_lookup(translation)
     joined = named.join(t, named["product_category_name"] == t["_t_name"], "left")
-    size = {c: F.col(c).try_cast("decimal(12,2)") for c in
+    size = {c: exact_cast(F.col(c), "decimal(12,2)", c) for c in
             ["product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm"]}
-    volume = (size["product_length_cm"] * size["product_height_cm"] * size["product_width_cm"]).try_cast(
-        "decimal(18,2)"
-    )
+    volume = size["product_length_cm"] * size["product_height_cm"] * size["product_width_cm"]
     return joined.select(
         "product_id",
         "product_category_name",
         F.coalesce(F.col("_t_english"), F.lit(UNKNOWN)).alias("product_category_name_english"),
-        F.col("product_name_lenght").try_cast("int").alias("product_name_length"),
-        F.col("product_description_lenght").try_cast("int").alias("product_description_length"),
-        F.col("product_photos_qty").try_cast("int").alias("product_photos_qty"),
+        exact_cast(F.col("product_name_lenght"), "int", "product_name_lenght").alias("product_name_length"),
+        exact_cast(F.col("product_description_lenght"), "int", "product_description_lenght").alias("product_description_length"),
+        exact_cast(F.col("product_photos_qty"), "int", "product_photos_qty").alias("product_photos_qty"),
         *[c.alias(n) for n, c in size.items()],
-        volume.alias("product_volume_cm3"),
+        exact_cast(volume, "decimal(18,2)", "product volume").alias("product_volume_cm3"),
     )
 
 
@@ -248,12 +247,10 @@ def payment_summary_rows(orders: DataFrame, payments: DataFrame) -> DataFrame:
     Two aggregation levels, both combined map-side: per (order, type), then
     per order.  The primary type is the smallest (-value, -rows, name).
     """
-    typed = payments.select(
-        "order_id",
-        normalize_text(F.col("payment_type")).alias("ptype"),
-        "payment_installments",
-        "payment_value",
-    )
+    # Few spellings stand for all payments: clean each once and join it back.
+    spellings = payments.select("payment_type").distinct()
+    spellings = spellings.select("payment_type", normalize_text(F.col("payment_type")).alias("ptype"))
+    typed = payments.join(spellings, "payment_type", "left")
     per_type = typed.groupBy("order_id", "ptype").agg(
         F.sum("payment_value").alias("v"),
         F.count(F.lit(1)).alias("n"),
@@ -297,18 +294,19 @@ def orders_without_payments(orders: DataFrame, payments: DataFrame) -> DataFrame
 # --------------------------------------------------------------------------
 
 
-def review_rows(reviews: DataFrame) -> DataFrame:
-    """One canonical review per order: latest answer, latest creation, smallest id."""
+def review_rows(reviews: DataFrame, comments: bool = True) -> DataFrame:
+    """One canonical review per order: latest answer, latest creation, smallest id.
+
+    Without ``comments``, the two free-text columns are neither read nor returned.
+    """
     ans = F.col("review_answer_timestamp")
     cre = F.col("review_creation_date")
     rid = F.col("review_id")
     order = F.struct(
         ans.isNull(), -epoch_micros(ans), cre.isNull(), -epoch_micros(cre), rid.isNull(), rid
     )
-    kept = [
-        "review_id", "review_score", "review_comment_title", "review_comment_message",
-        "review_creation_date", "review_answer_timestamp",
-    ]
+    texts = ["review_comment_title", "review_comment_message"] if comments else []
+    kept = ["review_id", "review_score", *texts, "review_creation_date", "review_answer_timestamp"]
     per_order = reviews.groupBy("order_id").agg(
         F.min_by(F.struct(*kept), order).alias("r"),
         F.count(F.lit(1)).alias("review_count"),
@@ -318,8 +316,7 @@ def review_rows(reviews: DataFrame) -> DataFrame:
         "order_id",
         r["review_id"].alias("review_id"),
         r["review_score"].cast("smallint").alias("review_score"),
-        r["review_comment_title"].alias("review_comment_title"),
-        r["review_comment_message"].alias("review_comment_message"),
+        *[r[c].alias(c) for c in texts],
         r["review_creation_date"].alias("review_creation_date"),
         r["review_answer_timestamp"].alias("review_answer_timestamp"),
         elapsed_day_diff(r["review_answer_timestamp"], r["review_creation_date"]).alias("review_response_days"),
@@ -328,8 +325,8 @@ def review_rows(reviews: DataFrame) -> DataFrame:
     )
 
 
-def build_dim_review(feeds: Feeds) -> DataFrame:
-    return with_keys(review_rows(feeds.typed("order_reviews")), DIM_REVIEW)
+def build_dim_review(feeds: Feeds, comments: bool = True) -> DataFrame:
+    return with_keys(review_rows(feeds.typed("order_reviews"), comments), DIM_REVIEW)
 
 
 # --------------------------------------------------------------------------

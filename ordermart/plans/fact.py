@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.numeric import exact_cast
 from ..functions.time import calendar_day_diff, date_key, late_flag
 from ..operators.keys import row_keys
 from ..operators.relational import first_row_per_key
@@ -132,7 +133,7 @@ def resolve_items(
         "shipping_limit_date",
         F.col("price").cast(MONEY).alias("product_revenue"),
         F.col("freight_value").cast(MONEY).alias("freight_value"),
-        (F.col("price") + F.col("freight_value")).try_cast(MONEY).alias("total_item_value"),
+        exact_cast(F.col("price") + F.col("freight_value"), MONEY, "item value").alias("total_item_value"),
         calendar_day_diff(delivered, purchased).alias("delivery_days"),
         calendar_day_diff(estimated, purchased).alias("estimated_delivery_days"),
         calendar_day_diff(delivered, estimated).alias("delay_days"),
@@ -156,3 +157,32 @@ def build_fact(resolved: DataFrame, keys=None) -> FactBuild:
     first = first_row_per_key(ok, ["order_id", "order_item_id"], [F.col("line_no")]).drop("line_no")
     keyed = keys(first) if keys is not None else row_keys(first, FACT_ORDER_ITEMS.surrogate_key)
     return FactBuild(resolved, rejects, keyed.select(*FACT_ORDER_ITEMS.column_names))
+
+
+def load_report(resolved: DataFrame) -> DataFrame:
+    """What became of every item row and its money, in one pass over the resolved rows.
+
+    The first row of an item key is stored, later ones are repeats; rows that
+    lack a required key are rejected, repeated or not.
+    """
+    money = ["product_revenue", "freight_value"]
+    sums = [F.sum(c).cast("decimal(24,2)").alias(c) for c in money]
+    rejected = (
+        resolved.where(F.size("missing_keys") > 0)
+        .groupBy(F.lit("rejected").alias("outcome"), F.array_join("missing_keys", ",").alias("missing_keys"))
+        .agg(F.count("*").alias("row_count"), *sums)
+    )
+    items = (
+        resolved.where(F.size("missing_keys") == 0)
+        .groupBy("order_id", "order_item_id")
+        .agg(F.count("*").alias("n"), *sums, F.min_by(F.struct(*money), "line_no").alias("kept"))
+    )
+    stored = F.struct(F.lit("stored").alias("outcome"), F.lit(1).cast("long").alias("n"), *[F.col(f"kept.{c}").cast("decimal(24,2)").alias(c) for c in money])
+    repeated = F.struct(
+        F.lit("repeated").alias("outcome"),
+        (F.col("n") - 1).alias("n"),
+        *[(F.col(c) - F.col(f"kept.{c}")).cast("decimal(24,2)").alias(c) for c in money],
+    )
+    parts = items.select(F.inline(F.array(stored, repeated))).where("n > 0")
+    accepted = parts.groupBy("outcome").agg(F.sum("n").alias("row_count"), *sums)
+    return accepted.select("outcome", F.lit(None).cast("string").alias("missing_keys"), "row_count", *money).union(rejected)

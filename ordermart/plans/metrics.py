@@ -139,7 +139,8 @@ def metric_query(
     """Named metrics over fact rows grouped by dimension columns.
 
     Only the dimensions that ``by`` and ``where`` mention are joined.  Date
-    columns come from the calendar row of ``date_role``.  ``where`` is a
+    columns come from the calendar row of ``date_role``; items without that
+    date form a NULL group.  ``where`` is a
     Spark SQL predicate over fact and joined columns.
     """
     chosen = resolve_metric_names(metrics)
@@ -150,12 +151,12 @@ def metric_query(
     for dim, (fk, pk, cols) in _DIMENSION_COLUMNS.items():
         used = [c for c in cols if c in mentioned]
         if used:
-            rows = rows.join(wh[dim].select(F.col(pk).alias(fk), *used), fk, "inner")
+            rows = rows.join(wh[dim].select(F.col(pk).alias(fk), *used), fk, "left")
     if mentioned & set(_DATE_COLUMNS):
         d = wh["dim_date"].withColumn("month_start_date", F.trunc("full_date", "MM"))
         used = [c for c in _DATE_COLUMNS if c in mentioned]
         rows = rows.join(F.broadcast(d.select(F.col("date_sk").alias(_DATE_ROLES[date_role]), *used)),
-                         _DATE_ROLES[date_role], "inner")
+                         _DATE_ROLES[date_role], "left")
     if any(m.needs_review for m in chosen) or "review_score" in mentioned:
         rows = with_review(rows, wh)
     if where:

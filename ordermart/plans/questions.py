@@ -8,6 +8,7 @@ on every run.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -191,18 +192,22 @@ def register_views(wh: Warehouse, extra: dict[str, DataFrame] | None = None) ->
     return names
 
 
+# A limit of the whole query stands at its end; one inside a subquery is followed by a bracket.
+OWN_LIMIT = re.compile(r"\blimit\s+(?:\d+|all)\s*(?:offset\s+\d+\s*)?\Z", re.IGNORECASE)
+
+
 def adhoc_select(wh: Warehouse, query: str, max_rows: int | None = 100,
                  extra: dict[str, DataFrame] | None = None) -> DataFrame:
     """Run one read-only SELECT over the warehouse tables and views.
 
     The text is wrapped as a subquery, so statements other than queries fail
-    to parse instead of running.  ``max_rows`` caps the result; None lifts
-    the cap.
+    to parse instead of running.  ``max_rows`` caps the result of a query
+    that names no limit of its own; None lifts the cap.
     """
     register_views(wh, extra)
     text = query.strip().rstrip(";")
     df = wh.fact.sparkSession.sql(f"SELECT * FROM ({text}) AS adhoc")
-    return df.limit(max_rows) if max_rows is not None else df
+    return df if max_rows is None or OWN_LIMIT.search(text) else df.limit(max_rows)
 
 
 def repeat_customers(wh: Warehouse) -> DataFrame:

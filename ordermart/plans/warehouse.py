@@ -33,7 +33,7 @@ def build_dimensions(feeds: Feeds) -> dict[str, DataFrame]:
     return build_dimensions_with(feeds, dims.build_dim_geolocation(feeds))
 
 
-def build_dimensions_with(feeds: Feeds, geo: DataFrame) -> dict[str, DataFrame]:
+def build_dimensions_with(feeds: Feeds, geo: DataFrame, comments: bool = True) -> dict[str, DataFrame]:
     """The seven dimensions, customers and sellers linked to ``geo``."""
     return {
         "dim_date": dims.build_dim_date(feeds),
@@ -42,7 +42,7 @@ def build_dimensions_with(feeds: Feeds, geo: DataFrame) -> dict[str, DataFrame]:
         "dim_product": dims.build_dim_product(feeds),
         "dim_seller": dims.build_dim_seller(feeds, geo),
         "dim_payment_summary": dims.build_dim_payment_summary(feeds),
-        "dim_review": dims.build_dim_review(feeds),
+        "dim_review": dims.build_dim_review(feeds, comments),
     }
 
 
@@ -68,20 +68,21 @@ def materialize(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         return {name: f.result() for name, f in futures.items()}
 
 
-def build_warehouse(feeds: Feeds, checkpoint_dimensions: bool = False) -> Warehouse:
+def build_warehouse(feeds: Feeds, checkpoint_dimensions: bool = False, comments: bool = True) -> Warehouse:
     """All eight tables from the raw feeds, without storing anything.
 
     With ``checkpoint_dimensions`` the seven dimensions are computed once and
     checkpointed (in ``spark.checkpoint.dir``) before the fact joins to them;
-    otherwise everything stays one lazy plan.
+    otherwise everything stays one lazy plan.  Without ``comments``, the free
+    text of reviews, which no figure needs, is not read.
     """
     if checkpoint_dimensions:
         checkpoint_root(feeds.spark)
         geo = materialize({"dim_geolocation": dims.build_dim_geolocation(feeds)})["dim_geolocation"]
-        rest = {k: v for k, v in build_dimensions_with(feeds, geo).items() if k != "dim_geolocation"}
+        rest = {k: v for k, v in build_dimensions_with(feeds, geo, comments).items() if k != "dim_geolocation"}
         tables = {"dim_geolocation": geo, **materialize(rest)}
     else:
-        tables = build_dimensions(feeds)
+        tables = build_dimensions_with(feeds, dims.build_dim_geolocation(feeds), comments)
     fb = build_fact_from(feeds, tables)
     tables["fact_order_items"] = fb.fact
     assert set(tables) == set(WAREHOUSE_TABLES)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
-from ..functions.numeric import to_money
+from ..functions.numeric import exact_cast, to_money
 from ..functions.text import null_if_missing
 from ..functions.time import is_invalid_time_text, parse_time_text
 from ..schemas import FEEDS, MONEY_COLUMNS, TIME_COLUMNS
@@ -51,13 +51,15 @@ def _map_missing_tokens(df: DataFrame, feed: str) -> DataFrame:
     return df.select(*cols)
 
 
-def _cast_text(col: Column, sql_type: str) -> Column:
+def _cast_text(name: str, sql_type: str) -> Column:
+    """A text column as its declared type; an unreadable number stops the job."""
     if sql_type == "string":
-        return col
+        return F.col(name)
+    col = null_if_missing(F.col(name))
     if sql_type in ("int", "bigint", "smallint"):
         # '40.0' is a whole number in a float-formatted export: go via decimal.
-        return col.try_cast("decimal(38,10)").try_cast(sql_type)
-    return col.try_cast(sql_type)
+        col = exact_cast(col, "decimal(38,10)", name)
+    return exact_cast(col, sql_type, name)
 
 
 def read_raw_feed(
@@ -81,7 +83,7 @@ def read_raw_feed(
             .csv(path)
         )
         check_required_columns(feed, text.columns)
-        df = text.select(*[_cast_text(F.col(c), t).alias(c) for c, t in FEEDS[feed]])
+        df = text.select(*[_cast_text(c, t).alias(c) for c, t in FEEDS[feed]])
     else:
         raise ValueError(f"unsupported feed format: {fmt}")
     return _map_missing_tokens(df, feed)
@@ -96,7 +98,7 @@ def type_feed(raw: DataFrame, feed: str) -> DataFrame:
         if c in times:
             cols.append(parse_time_text(F.col(c)).alias(c))
         elif c in money:
-            cols.append(to_money(F.col(c)).alias(c))
+            cols.append(to_money(F.col(c), c).alias(c))
         else:
             cols.append(F.col(c))
     return raw.select(*cols)

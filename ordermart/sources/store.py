@@ -6,9 +6,9 @@ Layout under the store root::
     _commits/version=<n>/part-*.json     one record per published version
 
 A load writes every table into a fresh attempt folder that no reader looks
-at, and publishes by writing the commit record last.  Readers take the
-highest committed version, so a load that stops before publishing leaves
-the previous version exactly as it was, and a restart writes a new folder.
+at, and publishes by moving the finished commit record into place.  Readers
+take the highest version that has a record, so a load that stops at any point
+leaves the previous version as it was, and the next load writes a new folder.
 The fact is stored partitioned by purchase month.
 """
 
@@ -54,18 +54,28 @@ class WarehouseStore:
 
     # -- versions --
     def current(self) -> Version | None:
+        """The highest published version; folders without a record don't count."""
         commits = f"{self.root}/_commits"
         if not self._exists(commits):
             return None
         rows = (
             self.spark.read.schema("path string, load_ts string, version int")
             .json(commits)
+            .where(F.col("path").isNotNull())
             .orderBy(F.col("version").desc())
             .limit(1)
             .collect()
         )
         return Version(int(rows[0]["version"]), rows[0]["path"]) if rows else None
 
+    def _last_begun(self) -> int:
+        """The highest version that any load began to publish, finished or not."""
+        fs, path = self._path(f"{self.root}/_commits")
+        if not fs.exists(path):
+            return 0
+        names = [s.getPath().getName() for s in fs.listStatus(path)]
+        return max([int(n.partition("=")[2]) for n in names if n.startswith("version=")], default=0)
+
     def read(self, version: Version | None = None, names=None) -> dict[str, DataFrame]:
         """Tables of a version (the current one by default); empty if none.
 
@@ -90,8 +100,7 @@ class WarehouseStore:
         return df.select(*cols)
 
     def new_attempt(self) -> tuple[int, str]:
-        cur = self.current()
-        version = (cur.version if cur else 0) + 1
+        version = self._last_begun() + 1
         return version, f"{self.root}/data/{version:06d}-{uuid.uuid4().hex[:10]}"
 
     def write_table(self, attempt: str, name: str, df: DataFrame) -> None:
@@ -117,8 +126,14 @@ class WarehouseStore:
             df.write.mode("errorifexists").parquet(target)
 
     def publish(self, version: int, attempt: str, load_ts) -> Version:
+        """Write the record aside and move it into place, so that a version has a whole record or none."""
         record = self.spark.createDataFrame([(attempt, str(load_ts))], "path string, load_ts string")
-        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/version={version}")
+        record.coalesce(1).write.mode("errorifexists").json(f"{attempt}/_record")
+        fs, commits = self._path(f"{self.root}/_commits")
+        fs.mkdirs(commits)
+        target = self._path(f"{self.root}/_commits/version={version}")[1]
+        if fs.exists(target) or not fs.rename(self._path(f"{attempt}/_record")[1], target):
+            raise RuntimeError(f"version {version} was published by another load")
         return Version(version, attempt)
 
     def write_version(self, tables: dict[str, DataFrame], load_ts) -> Version:

@@ -12,7 +12,10 @@ import os
 import pytest
 
 from ordermart.plans import annotations
+from ordermart.plans.note_table import NoteTable, load_notes
+from ordermart.session import scratch_location
 from ordermart.sources.notes import json_items_ingest
+from ordermart.sources.store import WarehouseStore
 
 REQ = ["intelligence_track", "entity_type", "entity_value", "search_query"]
 JSON_FIELDS = ["internal_metric_context", "source_titles", "source_urls"]
@@ -138,6 +141,13 @@ def test_load_counts_match_sequential_load(notes):
     assert got == sorted(want)
 
 
+FIRST = dt.datetime(2024, 1, 1)
+
+
+def note_table(spark) -> NoteTable:
+    return NoteTable(WarehouseStore(spark, scratch_location(spark, "notes")))
+
+
 def test_rejects_give_the_first_reason(notes):
     _, _, want = sequential_load(DOCS)
     got = sorted(tuple(r) for r in annotations.annotation_rejects(notes).collect())
@@ -156,13 +166,25 @@ def test_rename_collision_fails(spark):
         sequential_load(docs)
     with pytest.raises(Exception, match="duplicate a stored note key"):
         annotations.note_store(spark.createDataFrame(docs, "doc_name string, doc_text string")).collect()
-    with pytest.raises(Exception, match="duplicate a stored note key"):
-        annotations.legacy_entity_type_rename(spark.createDataFrame(docs, "doc_name string, doc_text string")).collect()
-
-
-def test_legacy_rename_of_first_document(notes):
-    r = annotations.legacy_entity_type_rename(notes).collect()[0]
-    assert (r.renamed, r.remaining_legacy, r.stored_rows) == (1, 0, 3)
+    table = note_table(spark)
+    load_notes(spark.createDataFrame(docs, "doc_name string, doc_text string"), table, FIRST, documents=1)
+    with pytest.raises(ValueError, match="duplicate a stored note key"):
+        table.rename_legacy(FIRST)
+    assert table.rows().where("entity_type = 'product_category_name_english'").count() == 1
+
+
+def test_legacy_rename_changes_and_stamps_stored_rows(spark, notes):
+    table = note_table(spark)
+    load_notes(notes, table, FIRST, documents=1)
+    before = {r.note_sk: r for r in table.rows().collect()}
+    later = dt.datetime(2024, 3, 1)
+    assert table.rename_legacy(later) == 1 and table.rename_legacy(later) == 0
+    after = {r.note_sk: r for r in table.rows().collect()}
+    assert set(after) == set(before) and len(after) == 3
+    for sk, r in after.items():
+        renamed = before[sk].entity_type == "product_category_name_english"
+        assert r.entity_type == ("product_category" if renamed else before[sk].entity_type)
+        assert (r.created_at, r.updated_at) == (FIRST, later if renamed else FIRST)
 
 
 def test_items_unpack_with_kinds_and_missing_array_fails(spark, notes):
@@ -188,14 +210,21 @@ def test_real_documents_match_sequential_load(spark, small_dir):
     assert sorted(tuple(r) for r in annotations.annotation_rejects(df).collect()) == sorted(rejects)
 
 
-def test_note_table_is_written_and_read_back(spark, notes):
-    import tempfile
-
-    root = os.path.join(tempfile.mkdtemp(prefix="ordermart-notes-"), "notes")
-    stored = annotations.load_note_table(notes, root, dt.datetime(2024, 1, 1))
-    want, _, _ = sequential_load(DOCS)
-    assert sorted(tuple(r[f] for f in REQ) for r in stored.collect()) == sorted(want)
-    assert stored.columns[-1] == "load_count"
+def test_each_document_merges_into_the_stored_notes(spark, notes):
+    table = note_table(spark)
+    runs = load_notes(notes, table, FIRST)
+    want, counts, _ = sequential_load(DOCS)
+    stored = {tuple(r[f] for f in REQ): r for r in table.rows().collect()}
+    assert set(stored) == set(want) and len({r.note_sk for r in stored.values()}) == len(want)
+    for key, row in want.items():
+        assert stored[key].load_count == row["load_count"]
+        assert stored[key].intelligence_date == row["intelligence_date"]
+        assert stored[key].created_at.date() == row["intelligence_date"] <= stored[key].updated_at.date()
+    # counts: document, items, rejected, renamed, inserted, updated
+    assert [(r.doc_name, r.rejected, r.renamed, r.inserted, r.updated) for r in runs] == [(c[0], *c[2:]) for c in counts]
+    # Loading a document again updates its rows and loses none.
+    again = load_notes(notes, table, FIRST + dt.timedelta(days=30), documents=1)[0]
+    assert again.updated > 0 and table.rows().count() >= len(want)
 
 
 def test_note_views_join_every_matching_note(spark, small_dir):
