@@ -16,7 +16,7 @@ from functools import lru_cache
 from tokenizers import Tokenizer
 
 # Parts, and words, remembered by one Python worker; about 200 bytes each.
-MOST_REMEMBERED = 1_000_000
+MOST_REMEMBERED = 800_000
 # Characters whose new words are encoded in one call.
 TOGETHER = 2_000_000
 
