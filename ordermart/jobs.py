@@ -22,7 +22,7 @@ from .plans.fact import load_report
 from .plans.load import warehouse_reload as reload_into
 from .plans.metrics import metric_query as run_metric_query
 from .plans.note_table import NoteTable, load_notes
-from .plans.warehouse import Warehouse, build_warehouse
+from .plans.warehouse import Warehouse, build_for_figures, build_warehouse
 from .schemas import NOTE_KEY, NOTE_TEXT_FIELDS, TIME_COLUMNS
 from .session import scratch_location
 from .sources.feeds import Feeds, invalid_time_count
@@ -34,6 +34,18 @@ FIRST_LOAD = dt.datetime(2024, 1, 1, 0, 0, 0)
 SECOND_LOAD = dt.datetime(2024, 1, 2, 0, 0, 0)
 
 
+# What figures read of each dimension beside its keys.
+FIGURE_ATTRIBUTES = {
+    "dim_date": ["full_date", "year", "month", "month_name"],
+    "dim_geolocation": ["city", "state", "latitude", "longitude"],
+    "dim_customer": ["customer_unique_id", "customer_city", "customer_state"],
+    "dim_product": ["product_category_name", "product_category_name_english"],
+    "dim_seller": ["seller_city", "seller_state"],
+    "dim_payment_summary": views.PAYMENT_PROFILE,
+    "dim_review": ["review_score", "review_response_days"],
+}
+
+
 def feeds_of(spark: SparkSession, feeds_dir: str) -> Feeds:
     """The raw feeds of one export folder."""
     return Feeds(spark, feeds_dir)
@@ -46,6 +58,11 @@ def built_warehouse(spark: SparkSession, feeds_dir: str, comments: bool = False)
     return build_warehouse(feeds_of(spark, feeds_dir), checkpoint_dimensions=True, comments=comments)
 
 
+def figures_warehouse(spark: SparkSession, feeds_dir: str, *dimensions: str) -> Warehouse:
+    """The fact and the named dimensions, with only the columns that figures read."""
+    return build_for_figures(feeds_of(spark, feeds_dir), {name: FIGURE_ATTRIBUTES[name] for name in dimensions})
+
+
 def loaded_warehouse(spark: SparkSession, feeds_dir: str) -> Warehouse:
     """Load the feeds into a fresh store and read the published tables back."""
     root = scratch_location(spark, "warehouse")
@@ -133,17 +150,17 @@ def dim_review(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def fact_order_items(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The order-item fact with resolved keys, amounts, day counts and lateness."""
-    return built_warehouse(spark, feeds_dir).fact
+    return figures_warehouse(spark, feeds_dir, "dim_geolocation").fact
 
 
 def fact_load_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Rows and money of the item feed by outcome: stored, repeated, or rejected with the missing keys."""
-    return load_report(built_warehouse(spark, feeds_dir).fact_build.resolved)
+    return load_report(figures_warehouse(spark, feeds_dir).fact_build.resolved)
 
 
 def fact_rejects(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Item rows that miss a required key, with the names of the missing keys."""
-    return built_warehouse(spark, feeds_dir).fact_build.rejects
+    return figures_warehouse(spark, feeds_dir).fact_build.rejects
 
 
 def normalized_city_names(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -179,17 +196,17 @@ def constraint_check(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def check_required_keys(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """NULL counts of the six required fact keys."""
-    return checks.check_required_keys(built_warehouse(spark, feeds_dir))
+    return checks.check_required_keys(figures_warehouse(spark, feeds_dir))
 
 
 def check_nullable_keys(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """NULL counts of the six optional fact keys."""
-    return checks.check_nullable_keys(built_warehouse(spark, feeds_dir))
+    return checks.check_nullable_keys(figures_warehouse(spark, feeds_dir, "dim_geolocation"))
 
 
 def check_delivery_metrics(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Whether late count, late rate and day averages can be computed."""
-    return checks.check_delivery_metrics(built_warehouse(spark, feeds_dir))
+    return checks.check_delivery_metrics(figures_warehouse(spark, feeds_dir))
 
 
 def check_review_metric(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -267,7 +284,7 @@ def duplicate_members(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def metric_query(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Revenue, orders, lateness and delivery days by customer state and category."""
     return run_metric_query(
-        built_warehouse(spark, feeds_dir),
+        figures_warehouse(spark, feeds_dir, "dim_customer", "dim_product"),
         ["total_revenue", "total_orders", "late_delivery_rate", "average_delivery_days"],
         by=["customer_state", "product_category_name_english"],
     )
@@ -275,102 +292,102 @@ def metric_query(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def vw_sales_overview(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The one-row summary of revenue, orders and service metrics."""
-    return views.vw_sales_overview(built_warehouse(spark, feeds_dir))
+    return views.vw_sales_overview(figures_warehouse(spark, feeds_dir, "dim_review"))
 
 
 def vw_monthly_revenue(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Revenue, orders and service metrics per purchase month."""
-    return views.vw_monthly_revenue(built_warehouse(spark, feeds_dir))
+    return views.vw_monthly_revenue(figures_warehouse(spark, feeds_dir, "dim_date", "dim_review"))
 
 
 def vw_product_category_performance(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Revenue, orders and service metrics per product category."""
-    return views.vw_product_category_performance(built_warehouse(spark, feeds_dir))
+    return views.vw_product_category_performance(figures_warehouse(spark, feeds_dir, "dim_product", "dim_review"))
 
 
 def vw_seller_performance(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Revenue, orders and service metrics per seller."""
-    return views.vw_seller_performance(built_warehouse(spark, feeds_dir))
+    return views.vw_seller_performance(figures_warehouse(spark, feeds_dir, "dim_seller", "dim_review"))
 
 
 def vw_delivery_performance(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Delivery counts, lateness and day averages per month and status."""
-    return views.vw_delivery_performance(built_warehouse(spark, feeds_dir))
+    return views.vw_delivery_performance(figures_warehouse(spark, feeds_dir, "dim_date"))
 
 
 def vw_customer_satisfaction(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Revenue, delivery and response metrics per review score."""
-    return views.vw_customer_satisfaction(built_warehouse(spark, feeds_dir))
+    return views.vw_customer_satisfaction(figures_warehouse(spark, feeds_dir, "dim_review"))
 
 
 def vw_payment_analysis(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Revenue and service metrics per payment profile."""
-    return views.vw_payment_analysis(built_warehouse(spark, feeds_dir))
+    return views.vw_payment_analysis(figures_warehouse(spark, feeds_dir, "dim_payment_summary", "dim_review"))
 
 
 def vw_geographic_revenue(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Revenue and service metrics per customer state, city and linked place."""
-    return views.vw_geographic_revenue(built_warehouse(spark, feeds_dir))
+    return views.vw_geographic_revenue(figures_warehouse(spark, feeds_dir, "dim_customer", "dim_geolocation", "dim_review"))
 
 
 def executive_kpis(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The nine headline metrics in one row."""
-    return questions.executive_kpis(built_warehouse(spark, feeds_dir))
+    return questions.executive_kpis(figures_warehouse(spark, feeds_dir, "dim_review"))
 
 
 def monthly_trend(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Revenue, orders and order value per purchase month, oldest first."""
-    return questions.monthly_trend(built_warehouse(spark, feeds_dir))
+    return questions.monthly_trend(figures_warehouse(spark, feeds_dir, "dim_date", "dim_review"))
 
 
 def top_categories(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The ten categories with the most revenue."""
-    return questions.top_categories(built_warehouse(spark, feeds_dir))
+    return questions.top_categories(figures_warehouse(spark, feeds_dir, "dim_product", "dim_review"))
 
 
 def top_sellers(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The ten sellers with the most revenue."""
-    return questions.top_sellers(built_warehouse(spark, feeds_dir))
+    return questions.top_sellers(figures_warehouse(spark, feeds_dir, "dim_seller", "dim_review"))
 
 
 def worst_delivery_months(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The ten purchase months with the highest late rate among delivered orders."""
-    return questions.worst_delivery_months(built_warehouse(spark, feeds_dir))
+    return questions.worst_delivery_months(figures_warehouse(spark, feeds_dir, "dim_date"))
 
 
 def performance_by_score(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Orders, revenue, delivery and response time across review scores."""
-    return questions.performance_by_score(built_warehouse(spark, feeds_dir))
+    return questions.performance_by_score(figures_warehouse(spark, feeds_dir, "dim_review"))
 
 
 def payment_mix(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Every payment profile ranked by revenue."""
-    return questions.payment_mix(built_warehouse(spark, feeds_dir))
+    return questions.payment_mix(figures_warehouse(spark, feeds_dir, "dim_payment_summary", "dim_review"))
 
 
 def top_states(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The ten customer states with the most revenue, rolled up from places."""
-    return questions.top_states(built_warehouse(spark, feeds_dir))
+    return questions.top_states(figures_warehouse(spark, feeds_dir, "dim_customer", "dim_geolocation", "dim_review"))
 
 
 def category_targets(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The ten highest-revenue categories to research for market notes."""
-    return questions.category_targets(built_warehouse(spark, feeds_dir))
+    return questions.category_targets(figures_warehouse(spark, feeds_dir, "dim_product", "dim_review"))
 
 
 def state_targets(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The five highest-revenue customer states to research for logistics notes."""
-    return questions.state_targets(built_warehouse(spark, feeds_dir))
+    return questions.state_targets(figures_warehouse(spark, feeds_dir, "dim_customer", "dim_geolocation", "dim_review"))
 
 
 def delivery_risk_targets(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The five most often late categories among those with at least mean revenue."""
-    return questions.delivery_risk_targets(built_warehouse(spark, feeds_dir))
+    return questions.delivery_risk_targets(figures_warehouse(spark, feeds_dir, "dim_product", "dim_review"))
 
 
 def category_risk_signals(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The five highest-revenue categories with lateness, score and freight share."""
-    return questions.category_risk_signals(built_warehouse(spark, feeds_dir))
+    return questions.category_risk_signals(figures_warehouse(spark, feeds_dir, "dim_product", "dim_review"))
 
 
 def adhoc_select(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -441,13 +458,14 @@ def legacy_entity_type_rename(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def vw_product_category_intelligence(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Category performance joined to category market notes."""
     return annotations.vw_product_category_intelligence(
-        built_warehouse(spark, feeds_dir), note_store_of(spark, feeds_dir)
+        figures_warehouse(spark, feeds_dir, "dim_product", "dim_review"), note_store_of(spark, feeds_dir)
     )
 
 
 def vw_geographic_intelligence(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """State rollups joined to regional logistics notes."""
-    return annotations.vw_geographic_intelligence(built_warehouse(spark, feeds_dir), note_store_of(spark, feeds_dir))
+    wh = figures_warehouse(spark, feeds_dir, "dim_customer", "dim_geolocation", "dim_review")
+    return annotations.vw_geographic_intelligence(wh, note_store_of(spark, feeds_dir))
 
 
 def vw_delivery_intelligence(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -457,14 +475,15 @@ def vw_delivery_intelligence(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def annotated_top_categories(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The five annotated categories with the most revenue."""
-    return annotations.annotated_top_categories(built_warehouse(spark, feeds_dir), note_store_of(spark, feeds_dir))
+    wh = figures_warehouse(spark, feeds_dir, "dim_product", "dim_review")
+    return annotations.annotated_top_categories(wh, note_store_of(spark, feeds_dir))
 
 
 def repeat_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """People with more than one order, with revenue and purchase span."""
-    return questions.repeat_customers(built_warehouse(spark, feeds_dir))
+    return questions.repeat_customers(figures_warehouse(spark, feeds_dir, "dim_customer"))
 
 
 def seller_delivery_risk(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The ten most often late sellers among those with at least mean revenue."""
-    return questions.seller_delivery_risk(built_warehouse(spark, feeds_dir))
+    return questions.seller_delivery_risk(figures_warehouse(spark, feeds_dir, "dim_seller", "dim_review"))

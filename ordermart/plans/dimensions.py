@@ -165,8 +165,10 @@ def customer_rows(shoppers: DataFrame) -> DataFrame:
     )
 
 
-def build_dim_customer(feeds: Feeds, dim_geolocation: DataFrame) -> DataFrame:
+def build_dim_customer(feeds: Feeds, dim_geolocation: DataFrame | None) -> DataFrame:
     rows = customer_rows(feeds.raw("shoppers"))
+    if dim_geolocation is None:
+        return with_keys(rows, DIM_CUSTOMER)
     linked = link_geolocation(rows, "customer_zip_code_prefix", "customer_city", "customer_state", dim_geolocation)
     return with_keys(linked, DIM_CUSTOMER)
 
@@ -181,8 +183,10 @@ def seller_rows(sellers: DataFrame) -> DataFrame:
     )
 
 
-def build_dim_seller(feeds: Feeds, dim_geolocation: DataFrame) -> DataFrame:
+def build_dim_seller(feeds: Feeds, dim_geolocation: DataFrame | None) -> DataFrame:
     rows = seller_rows(feeds.raw("sellers"))
+    if dim_geolocation is None:
+        return with_keys(rows, DIM_SELLER)
     linked = link_geolocation(rows, "seller_zip_code_prefix", "seller_city", "seller_state", dim_geolocation)
     return with_keys(linked, DIM_SELLER)
 

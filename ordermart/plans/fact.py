@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import exact_cast
@@ -41,6 +41,11 @@ REQUIRED_KEYS = [
 ]
 
 
+def place_key(dimension: DataFrame, alias: str) -> list[Column]:
+    """The dimension's link to a place under another name; none if it was built without places."""
+    return [F.col("geolocation_sk").alias(alias)] if "geolocation_sk" in dimension.columns else []
+
+
 def unique_orders(orders: DataFrame) -> DataFrame:
     """Order headers keyed by order_id; the plan fails if an order id repeats.
 
@@ -93,13 +98,9 @@ def resolve_items(
     o = unique_orders(orders)
     pay = dim_payment_summary.select("order_id", "payment_summary_sk")
     rev = dim_review.select("order_id", "review_sk")
-    cust = dim_customer.select(
-        "customer_id", "customer_sk", F.col("geolocation_sk").alias("customer_geolocation_sk")
-    )
+    cust = dim_customer.select("customer_id", "customer_sk", *place_key(dim_customer, "customer_geolocation_sk"))
     prod = dim_product.select("product_id", "product_sk")
-    sell = dim_seller.select(
-        "seller_id", "seller_sk", F.col("geolocation_sk").alias("seller_geolocation_sk")
-    )
+    sell = dim_seller.select("seller_id", "seller_sk", *place_key(dim_seller, "seller_geolocation_sk"))
     j = (
         items.join(o, "order_id", "left")
         .join(pay, "order_id", "left")
@@ -121,8 +122,7 @@ def resolve_items(
         "seller_sk",
         "payment_summary_sk",
         "review_sk",
-        "customer_geolocation_sk",
-        "seller_geolocation_sk",
+        *[c for c in ("customer_geolocation_sk", "seller_geolocation_sk") if c in j.columns],
         *[c.alias(k) for k, c in dates.items()],
         "order_status",
         "order_purchase_timestamp",
@@ -156,7 +156,7 @@ def build_fact(resolved: DataFrame, keys=None) -> FactBuild:
     ok = resolved.where(F.size("missing_keys") == 0).drop("missing_keys")
     first = first_row_per_key(ok, ["order_id", "order_item_id"], [F.col("line_no")]).drop("line_no")
     keyed = keys(first) if keys is not None else row_keys(first, FACT_ORDER_ITEMS.surrogate_key)
-    return FactBuild(resolved, rejects, keyed.select(*FACT_ORDER_ITEMS.column_names))
+    return FactBuild(resolved, rejects, keyed.select([c for c in FACT_ORDER_ITEMS.column_names if c in keyed.columns]))
 
 
 def load_report(resolved: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -33,8 +34,8 @@ def build_dimensions(feeds: Feeds) -> dict[str, DataFrame]:
     return build_dimensions_with(feeds, dims.build_dim_geolocation(feeds))
 
 
-def build_dimensions_with(feeds: Feeds, geo: DataFrame, comments: bool = True) -> dict[str, DataFrame]:
-    """The seven dimensions, customers and sellers linked to ``geo``."""
+def build_dimensions_with(feeds: Feeds, geo: DataFrame | None, comments: bool = True) -> dict[str, DataFrame]:
+    """The seven dimensions, customers and sellers linked to ``geo`` if there is one."""
     return {
         "dim_date": dims.build_dim_date(feeds),
         "dim_geolocation": geo,
@@ -87,3 +88,28 @@ def build_warehouse(feeds: Feeds, checkpoint_dimensions: bool = False, comments:
     tables["fact_order_items"] = fb.fact
     assert set(tables) == set(WAREHOUSE_TABLES)
     return Warehouse(tables, fb)
+
+
+def build_for_figures(feeds: Feeds, attributes: Mapping[str, Sequence[str]]) -> Warehouse:
+    """The fact, and of the dimensions only those that ``attributes`` names, with those columns and their keys.
+
+    A named dimension serves both the fact and the caller, so it is
+    checkpointed.  The others give the fact its keys and stay part of its plan.
+    Without ``dim_geolocation``, places are neither cleaned nor linked, and the
+    fact has no place keys.
+    """
+    checkpoint_root(feeds.spark)
+
+    def narrowed(name: str, table: DataFrame) -> DataFrame:
+        spec = WAREHOUSE_TABLES[name]
+        kept = {spec.surrogate_key, *spec.natural_key, "geolocation_sk", *attributes[name]}
+        return table.select([c for c in table.columns if c in kept])
+
+    geo = None
+    if "dim_geolocation" in attributes:
+        geo = narrowed("dim_geolocation", dims.build_dim_geolocation(feeds)).checkpoint()
+    tables = build_dimensions_with(feeds, geo, comments=False)
+    shared = [n for n in attributes if n not in ("dim_date", "dim_geolocation")]
+    tables |= materialize({n: narrowed(n, tables[n]) for n in shared}) if shared else {}
+    built = build_fact_from(feeds, tables)
+    return Warehouse({n: tables[n] for n in attributes} | {"fact_order_items": built.fact}, built)
