@@ -31,8 +31,8 @@ MOST_LETTERS = 24
 TRAINING_DOCUMENTS = 6000
 # Added to each piece's count: what an unseen piece is worth.
 SMOOTHING = 0.05
-MOST_REMEMBERED = 500_000
-
+# Words whose scores one task remembers.
+MOST_REMEMBERED = 300_000
 
 BASE, SPREAD, SLOT_BITS = (np.uint64(n) for n in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 18))
 

@@ -2,7 +2,9 @@
 
 import math
 
-from ordermart.llm import chat, html_text, top_k
+import pyarrow as pa
+
+from ordermart.llm import chat, columns, html_text, top_k
 
 
 def test_conversations_read_back_as_they_were(spark):
@@ -59,3 +61,12 @@ def test_main_text_of_pages(spark):
     got = [(r["page_id"], r["text"], r["n_chars"]) for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, html string")).collect()]
     texts = {1: expected, 2: "", 3: "", 4: "plain words", 5: "Cut off he"}
     assert sorted(got) == sorted((i, texts[i], len(texts[i])) for i, _ in rows)
+
+
+def test_texts_come_in_portions_that_lose_none(monkeypatch):
+    monkeypatch.setattr(columns, "TOGETHER", 10)
+    for texts in ([], [None, ""], ["a" * 25, "b", None, "c" * 9, "d" * 4, "e"], ["é" * 6] * 5):
+        batch = pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string())})
+        parts = [p.column(0).to_pylist() for p in columns.portions(batch, 0)]
+        assert [t for p in parts for t in p] == texts
+        assert all(sum(len((t or "").encode()) for t in p[:-1]) <= 10 for p in parts)
