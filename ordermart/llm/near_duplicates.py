@@ -8,16 +8,20 @@ similarity.  Registers form bands, texts that share a band are candidates, and
 candidates are linked only if their bags really overlap by ``SIMILARITY``.
 
 Buckets of a few texts are compared pair by pair.  In larger ones every text
-meets the bucket's most connected member, which in a family of edited copies is
-the original, and the bucket is split again by two, four, ... bands at once.
+first meets the bucket's most connected member, which in a family of edited
+copies is the original, and the bucket is split again by two, four, ... bands at
+once.  Texts that these links leave outside the bucket's largest class then meet
+all of the bucket that is not in their own class, so no pair stays uncompared.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +34,8 @@ BANDS, BAND_REGISTERS = 24, 4
 REGISTERS = BANDS * BAND_REGISTERS
 # Buckets up to this size are compared pair by pair.
 PAIRED = 24
+# Texts of a large bucket that are compared with as many others at once.
+BLOCK = 256
 # Registers agree with a standard deviation of 0.04 at the threshold; four of these below it cannot be a link.
 LEAST_AGREEMENT = 0.64
 
@@ -151,12 +157,13 @@ def _pair(a: str, b: str) -> list[F.Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
-def candidate_pairs(signed: DataFrame) -> DataFrame:
-    """Pairs of nodes (a < b) that share a bucket and may be linked."""
-    found, left, together = [], signed, 1
+def candidate_pairs(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs of nodes (a < b) that share a bucket and may be linked, and the large buckets, of which these are not all."""
+    found, left, together, large = [], signed, 1, None
     while True:
         shared = _buckets(left, together).checkpoint()
         few, many = shared.where(F.col("n") <= PAIRED), shared.where(F.col("n") > PAIRED)
+        large = many if large is None else large
         other = few.select("bucket", F.col("node").alias("other"))
         found.append(few.join(other, "bucket").where("node < other").select(*_pair("node", "other")))
         if many.isEmpty():
@@ -172,7 +179,45 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
     pairs = found[0]
     for more in found[1:]:
         pairs = pairs.union(more)
-    return pairs.distinct()
+    return pairs.distinct(), large
+
+
+def uncompared_pairs(large: DataFrame, components: DataFrame, signed: DataFrame) -> DataFrame:
+    """Pairs of nodes (a < b) in one large bucket but in different components whose registers allow a link.
+
+    Pairs within a bucket's largest component need no look, so only the nodes
+    outside it meet the whole bucket, block by block.
+    """
+    named = large.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    sizes = named.groupBy("bucket", "component").agg(F.count("*").alias("size"))
+    main = sizes.groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("main"), F.count("*").alias("parts"))
+    # A bucket that is one component has nothing left to compare.
+    split = named.join(main.where("parts > 1").select("bucket", F.col("main.component").alias("main")), "bucket")
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    members = split.join(signed.select("node", "registers"), "node").select(
+        "bucket",
+        F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"),
+        blocks.alias("blocks"),
+        (F.col("component") != F.col("main")).alias("outside"),
+        F.struct("node", "component", "registers").alias("member"),
+    ).checkpoint()
+    whole = members.groupBy("bucket", "block").agg(F.collect_list("member").alias("members"))
+    outside = members.where("outside").groupBy("bucket", "block", "blocks").agg(F.collect_list("member").alias("others"))
+    met = outside.select("bucket", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "others")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                x, y = (batch.column(i)[row].values for i in (0, 1))
+                of_x, of_y = (np.frombuffer(b"".join(v.field("registers").to_pylist()), np.uint8) for v in (x, y))
+                of_x, of_y = of_x.reshape(-1, REGISTERS), of_y.reshape(-1, REGISTERS)
+                named_x, named_y = (np.array(v.field("component").to_pylist(), object) for v in (x, y))
+                likely = np.stack([(of_y == r).mean(1) >= LEAST_AGREEMENT for r in of_x])
+                i, j = np.nonzero(likely & (named_x[:, None] != named_y[None, :]))
+                yield pa.RecordBatch.from_arrays([x.field("node").take(pa.array(i)), y.field("node").take(pa.array(j))], ["x", "y"])
+
+    tiles = met.join(whole, ["bucket", "block"]).select("others", "members")
+    return tiles.mapInArrow(compare, "x binary, y binary").select(*_pair("x", "y")).distinct()
 
 
 def _agreement(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -225,6 +270,18 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
+def joined(components: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after further links between their nodes or single ones."""
+    of_a, of_b = components.toDF("a", "of_a"), components.toDF("b", "of_b")
+    between = links.join(of_a, "a", "left").join(of_b, "b", "left")
+    between = between.select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b")).distinct()
+    merged = connected(between).toDF("old", "new")
+    known = components.join(merged, F.col("component") == F.col("old"), "left")
+    known = known.select("node", F.coalesce("new", "component").alias("component"))
+    single = merged.join(components, F.col("old") == F.col("node"), "left_anti").toDF("node", "component")
+    return known.union(single)
+
+
 def near_duplicate_classes(texts: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Key and ``class_id``, the least key among all near duplicates, for every row.
 
@@ -236,7 +293,10 @@ def near_duplicate_classes(texts: DataFrame, key: str = "doc_id", text: str = "t
     checkpoint_root(texts.sparkSession)
     signed = _signed(texts, key, text).checkpoint()
     once = signed.where(F.col("node").isNotNull()).select("node", "bands", "registers").dropDuplicates(["node"]).checkpoint()
-    components = connected(verified_links(candidate_pairs(once), once, texts, text))
+    pairs, large = candidate_pairs(once)
+    components = connected(verified_links(pairs, once, texts, text)).checkpoint()
+    if not large.isEmpty():
+        components = joined(components, verified_links(uncompared_pairs(large, components, once), once, texts, text))
     named = signed.where(F.col("node").isNotNull()).groupBy("node").agg(F.min("key").alias("least"))
     named = named.join(components, "node", "left").select("node", "least", F.coalesce("component", "node").alias("component"))
     classes = named.groupBy("component").agg(F.min("least").alias("class_id"))
