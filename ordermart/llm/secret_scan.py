@@ -17,18 +17,29 @@ from pyspark.sql import functions as F
 from ordermart.llm.columns import map_texts
 
 # To be raised whenever a rule below changes: all contents are then scanned again.
-RULES_VERSION = 1
+RULES_VERSION = 2
 
 ASSIGN_NAMES = ["password", "passwd", "secret", "token", "apikey", "api_key"]
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
 )
+# From the first line to the matching last one; if that is missing, over the encryption headers and runs of
+# key characters that follow, the last of which may be a short line.  Line breaks may
+# be written out as a backslash and a letter, as in JSON.
+PRIVATE_KEY = re.compile(
+    r"""-----BEGIN\x20(?P<type>[A-Z\x20]*)PRIVATE\x20KEY-----
+    (?:(?:(?!-----BEGIN\x20).)*?-----END\x20(?P=type)PRIVATE\x20KEY-----
+      |(?:(?:\s|\\[rn]|["'>#*,])*+(?:(?:Proc-Type|DEK-Info):(?:(?!\\[rn])[^\n])*+|[A-Za-z0-9+/]{16,}+={0,2}))*+
+       (?:(?<=[A-Za-z0-9+/]{16})[\x20\t"']*(?:\r?\n|(?:\\r)?\\n)[\x20\t"'>\#]*
+        [A-Za-z0-9+/]{1,15}={0,2}(?=["',]*[\x20\t]*(?:\r?\n|\\[rn]|\Z)))?)""",
+    re.DOTALL | re.VERBOSE,
+)
 # Kinds in the order in which spans that start together are listed.
 KINDS = {
     "assign": ASSIGN,
     "access": re.compile(r"AKIA[A-Z0-9]{14,}"),
     "hex": re.compile(r"[0-9a-f]{16,}"),
-    "private_key": re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    "private_key": PRIVATE_KEY,
     "web_token": re.compile(r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
 }
 FINDINGS = "array<struct<kind:string,start:long,end:long>>"
