@@ -27,8 +27,8 @@ WORD_START = "▁"  # the vocabulary's mark for the start of a word
 LETTERS = re.compile(r"[^\W\d_]+")
 # Longer words are scored in parts of this length, so that no product underflows.
 MOST_LETTERS = 24
-# Documents that training reads, at most about; what they hold fixes the model.
-TRAINING_DOCUMENTS = 6000
+# Documents of each language that training reads, at most about; a language with fewer gives all of them.
+TRAINING_DOCUMENTS = 1500
 # Added to each piece's count: what an unseen piece is worth.
 SMOOTHING = 0.05
 # Words whose scores one task remembers.
@@ -134,14 +134,15 @@ class PieceModel:
 
 
 def train(texts: DataFrame, model_path: str, text: str = "text", lang: str = "lang") -> PieceModel:
-    """Piece probabilities from rows with a language, read from about TRAINING_DOCUMENTS of them.
+    """Piece probabilities from rows with a language, read from about TRAINING_DOCUMENTS of each language.
 
     The rows are chosen by a hash of their text.  What comes back to the driver
     is one count for each piece and language.
     """
     labelled = texts.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    n = labelled.select("lang").count()
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1e6 * min(1.0, TRAINING_DOCUMENTS / max(n, 1)))
+    shares = labelled.groupBy("lang").agg((F.lit(TRAINING_DOCUMENTS) / F.count("*")).alias("share"))
+    place = F.shiftrightunsigned(F.xxhash64("text"), 11) * F.lit(2.0**-53)  # from 0 to 1
+    chosen = labelled.join(F.broadcast(shares), "lang").where(place < F.col("share")).select("text", "lang")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = read_pieces(model_path)
@@ -159,7 +160,7 @@ def train(texts: DataFrame, model_path: str, text: str = "text", lang: str = "la
                 seen = np.flatnonzero(total)
                 yield pd.DataFrame({"lang": language, "piece": seen, "n": total[seen]})
 
-    counted = labelled.where(chosen).mapInPandas(count, "lang string, piece int, n double")
+    counted = chosen.mapInPandas(count, "lang string, piece int, n double")
     rows = counted.groupBy("lang", "piece").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(rows["lang"].unique())
     counts = np.full((read_pieces(model_path).size + 1, len(languages)), SMOOTHING)
