@@ -78,13 +78,14 @@ def top_k(vectors: DataFrame, is_query, k: int = 10, scale: int = 1024, shards:
     ``vectors`` has vec_id and embedding; ``is_query`` is a condition on its
     rows.  Components become floor(scale * x).  Null vectors, vectors with null
     or non-finite components and rows without an id take no part; vectors only
-    meet those of their own length.  A query never finds its own id, also not in
-    repeated rows.  Fewer than ``k`` candidates give as many rows.
+    meet those of their own length.  A query never finds its own id.  Repeated
+    rows count once, as queries and as candidates.  Fewer than ``k`` candidates give as many rows.
     """
     shards = shards or 2 * vectors.sparkSession.sparkContext.defaultParallelism
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite)
+    usable = usable.dropDuplicates(["vec_id", "embedding"])
     blocks = _blocks(usable.select(F.col("vec_id").cast("long"), whole.alias("v")), CANDIDATE_BLOCK)
     asked = _blocks(usable.where(is_query).select(F.col("vec_id").cast("long"), whole.alias("v")), QUERY_BLOCK)
 
