@@ -34,10 +34,15 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the least id of each class of near duplicates."""
-    classes = near_duplicates.near_duplicate_classes(docs)
-    first = classes.where("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each class of near duplicates: that with the least id, or one without id if none has any.
+
+    Documents are told apart by id and text, so ids may be missing or repeated.
+    """
+    digest = F.md5(F.col("text").cast("string").cast("binary"))
+    keyed = docs.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", digest.alias("digest")))
+    classes = near_duplicates.near_duplicate_classes(keyed, key="_key")
+    first = classes.where("_key = class_id").select("_key")
+    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
