@@ -2,10 +2,10 @@
 
 A page's text falls into blocks, and each block has a path of tags from the
 root.  For every path, text length and punctuation per block are summed up,
-smoothed over neighbouring paths in page order, and fused into one score.  Paths
-below the same section stand or fall together: sections whose score is far
-below the best are left out.  Paths through menus, adverts and the like never
-count, whatever they hold.
+smoothed over neighbouring paths in page order, and fused into one score.  The
+sections with high scores give the content's root, the lowest element around all
+of them, and every block below it is content, however short.  Paths through
+menus, adverts and the like never count, whatever they hold.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 from html import unescape
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame
 
@@ -46,14 +47,15 @@ SIDE_NAMES = re.compile(
 )
 MAIN_TAGS = {"article", "main"}
 PUNCTUATION = re.compile(r"[.,;:!?…]")
-# Sections scoring below this share of the best are not content.
+# Sections scoring below this share of the best have no say in where the content's root is.
 LEAST_SHARE = 0.1
 
 
 @dataclass
 class Block:
     path: tuple[str, ...]
-    section: int  # number of the element that the block stands or falls with
+    within: tuple[int, ...]  # numbers of the elements around the block, from the page's root
+    section: int  # the one of them whose score the block adds to
     side: bool
     text: list[str] = field(default_factory=list)
 
@@ -78,7 +80,7 @@ def page_blocks(html: str) -> list[Block]:
             mains = [e.number for e in stack if e.tag in MAIN_TAGS]
             holders = [e for e in stack if e.tag not in INLINE_TAGS]
             section = mains[-1] if mains else holders[-2 if len(holders) > 1 else -1].number
-            current = Block(tuple(e.name for e in holders), section, any(e.side for e in stack))
+            current = Block(tuple(e.name for e in holders), tuple(e.number for e in stack), section, any(e.side for e in stack))
             blocks.append(current)
         current.text.append(text)
 
@@ -148,7 +150,10 @@ def main_text(html: str | None) -> str:
     for block, text in found:
         sections[block.section] = sections.get(block.section, 0.0) + scores[block.path]
     least = LEAST_SHARE * max(sections.values(), default=0)
-    return "\n".join(text for block, text in found if sections[block.section] >= least)
+    if not found:
+        return ""
+    root = commonprefix([b.within[: b.within.index(b.section) + 1] for b, _ in found if sections[b.section] >= least])
+    return "\n".join(text for block, text in found if block.within[: len(root)] == root)
 
 
 def extract_text(pages: DataFrame, key: str = "page_id", html: str = "html") -> DataFrame:
