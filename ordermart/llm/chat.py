@@ -19,6 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.llm.columns import portions
+
 START, END = "<|im_start|>", "<|im_end|>"
 # A control string inside a text gets one more backslash behind its "<|", and
 # reading takes one away; a string that had some before stays distinct.
@@ -26,8 +28,8 @@ ESCAPE = (r"<\|(\\*)im_(start|end)\|>", r"<|\\\1im_\2|>")
 UNESCAPE = re.compile(r"<\|\\(\\*)im_(start|end)\|>")
 TURN = re.compile(r"<\|im_start\|>(.*?)\n(.*?)<\|im_end\|>\n", re.DOTALL)
 LEARNED_ROLE = "assistant"
-# Bytes assembled at once; places take eight bytes for each.
-TOGETHER = 8_000_000
+# A block of a conversation ends with the turn that brings its texts to so many bytes.
+BLOCK_BYTES = 4_000_000
 
 
 def escape(texts: pa.Array) -> pa.Array:
@@ -80,7 +82,7 @@ def assemble(segments: list[pa.Array | str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _format(turns: pa.ListArray) -> tuple[pa.Array, pa.Array]:
-    """Formatted conversations and their loss spans, from lists of (turn, role, text)."""
+    """Formatted blocks and their loss spans, from lists of (role, text)."""
     flat = turns.flatten()
     ends = np.concatenate([[0], np.cumsum(pc.list_value_length(turns).to_numpy(zero_copy_only=False))]).astype(np.int64)
     roles, texts = flat.field("role"), flat.field("text")
@@ -99,31 +101,55 @@ def _format(turns: pa.ListArray) -> tuple[pa.Array, pa.Array]:
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:
-    """One row per conversation: ``conv_id``, ``formatted`` and ``loss_spans``.
+    """``conv_id``, ``block``, ``formatted`` and ``loss_spans``: conversations in blocks of whole turns.
 
     ``turns`` has conv_id, turn, role and text; other columns are left out.  A
     null role or text counts as empty.  Rows that share a turn stay, ordered by
     role and text; null turns come first.  The spans are byte ranges of the
-    assistant's texts.  A conversation is one value, so it has to fit in one row.
+    assistant's texts within the block.  Most conversations are one block, 0; a
+    longer one goes on in blocks 1, 2, ..., which follow each other in one
+    partition, so no conversation has to fit in memory.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            step = max(1, len(b) * TOGETHER // max(b.nbytes, 1))
-            for at in range(0, len(b), step):
-                part = b.slice(at, step)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), *_format(part.column(1))], ["conv_id", "formatted", "loss_spans"]
-                )
-
-    turn = F.struct("turn", F.col("role").cast("string").alias("role"), F.col("text").cast("string").alias("text"))
-    grouped = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+        held, names, last, block, size = [], [], None, 0, 0  # the block that is not complete yet
+
+        def formatted(parts: list, starts: list, names: list) -> pa.RecordBatch:
+            rows = pa.Table.from_batches(parts).combine_chunks()
+            said = [rows.column(c).combine_chunks() for c in ("role", "text")]
+            lists = pa.ListArray.from_arrays(
+                pa.array([*starts, len(rows)], pa.int32()), pa.StructArray.from_arrays(said, ["role", "text"])
+            )
+            ids, numbers = pa.array([n[0] for n in names], rows.schema.field("conv_id").type), pa.array([n[1] for n in names])
+            return pa.RecordBatch.from_arrays([ids, numbers, *_format(lists)], ["conv_id", "block", "formatted", "loss_spans"])
+
+        for part in (p for b in batches for p in portions(b, 2)):
+            before, starts = sum(map(len, held)), [0] if held else []
+            for i, (conv, n) in enumerate(zip(part.column(0).to_pylist(), pc.binary_length(part.column(2)).to_pylist())):
+                if not names or conv != last or size >= BLOCK_BYTES:
+                    block = block + 1 if names and conv == last else 0
+                    names.append((conv, block))
+                    starts.append(before + i)
+                    size = 0
+                last, size = conv, size + (n or 0)
+            if len(names) > 1:
+                cut = starts[-1] - before
+                yield formatted([*held, part.slice(0, cut)], starts[:-1], names[:-1])
+                held, names, part = [], names[-1:], part.slice(cut)
+            held.append(part)
+        if names:
+            yield formatted(held, [0], names)
+
+    rows = turns.select("conv_id", F.col("role").cast("string").alias("role"), F.col("text").cast("string").alias("text"), "turn")
+    in_order = rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
     kind = turns.schema["conv_id"].dataType.simpleString()
-    return grouped.mapInArrow(run, f"conv_id {kind}, formatted string, loss_spans array<struct<start:long,end:long>>")
+    return in_order.drop("turn").mapInArrow(
+        run, f"conv_id {kind}, block long, formatted string, loss_spans array<struct<start:long,end:long>>"
+    )
 
 
 def read_turns(formatted: str) -> list[tuple[str, str]]:
-    """The (role, text) pairs that a formatted conversation was made from."""
+    """The (role, text) pairs that a formatted conversation or block was made from."""
     return [(unescape_role(role), unescape(text)) for role, text in TURN.findall(formatted)]
 
 
@@ -131,19 +157,34 @@ def read_back(formatted: DataFrame) -> DataFrame:
     """Counts and digests of what formatted conversations and their loss spans hold.
 
     ``turns_sha256`` is over role, line break, text and line break of every
-    turn, ``loss_sha256`` over the texts under the loss spans.
+    turn, ``loss_sha256`` over the texts under the loss spans.  Blocks are read
+    one by one, in the order in which ``format_conversations`` returns them; any
+    other order is an error.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        told = loss = row = None
+        expected = 0
+
+        def finished() -> list:
+            return [] if row is None else [(row[0], row[1], told.hexdigest(), row[2], loss.hexdigest(), row[3])]
+
         for batch in batches:
             rows = []
-            for conv_id, text, spans in zip(batch["conv_id"], batch["formatted"], batch["loss_spans"]):
+            for conv_id, block, text, spans in zip(*(batch[c] for c in ("conv_id", "block", "formatted", "loss_spans"))):
+                if block == 0:
+                    rows += finished()
+                    told, loss, row, expected = hashlib.sha256(), hashlib.sha256(), [conv_id, 0, 0, 0], 0
+                if block != expected or conv_id != row[0] and not (pd.isna(conv_id) and pd.isna(row[0])):
+                    raise ValueError(f"block {block} of conversation {conv_id} does not follow the one before it")
+                expected += 1
                 turns, data = read_turns(text), text.encode()
-                loss = "".join(unescape(data[s["start"] : s["end"]].decode()) for s in spans)
-                told = "".join(f"{role}\n{said}\n" for role, said in turns)
-                digests = [hashlib.sha256(x.encode()).hexdigest() for x in (told, loss)]
-                rows.append((conv_id, len(turns), digests[0], len(loss), digests[1], len(text)))
+                learned = "".join(unescape(data[s["start"] : s["end"]].decode()) for s in spans)
+                told.update("".join(f"{role}\n{said}\n" for role, said in turns).encode())
+                loss.update(learned.encode())
+                row[1:] = row[1] + len(turns), row[2] + len(learned), row[3] + len(text)
             yield pd.DataFrame(rows, columns=names)
+        yield pd.DataFrame(finished(), columns=names)
 
     names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
     kinds = [formatted.schema["conv_id"].dataType.simpleString(), "long", "string", "long", "string", "long"]
