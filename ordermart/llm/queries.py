@@ -11,7 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import byte_bpe, html_text, language, line_quality, near_duplicates, packing, secret_scan, token_files, top_k
+from ordermart.llm import (
+    byte_bpe,
+    filter_audit,
+    html_text,
+    language,
+    line_quality,
+    near_duplicates,
+    packing,
+    secret_scan,
+    sentence_pieces,
+    token_files,
+    top_k,
+    whitening,
+)
 from ordermart.session import scratch_location
 
 
@@ -67,7 +80,6 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return top_k.top_k(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
 
 
-
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     pages = _table(spark, folder, "pages").select(F.struct("page_id", "url").alias("page"), "html")
@@ -77,3 +89,19 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near duplicates of every document."""
     return near_duplicates.near_duplicate_classes(_table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes from every source, in every order of the filters."""
+    return filter_audit.audit_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector along the four main components of all different vectors, scaled to unit variance."""
+    found = whitening.whiten(_table(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's sentencepiece ids and of the text they decode to."""
+    return sentence_pieces.round_trip_digests(_table(spark, folder, "documents"), _vocabulary("piece_bpe_32k.model"))
