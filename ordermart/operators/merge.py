@@ -52,12 +52,14 @@ def upsert(
     load_ts,
     columns: Sequence[str],
     insert_only: Sequence[str] = (),
+    last_key: int | None = None,
 ) -> MergeResult:
     """Merge ``batch`` (natural key + attributes) into ``stored`` at time ``load_ts``.
 
     ``columns`` is the output column order without the audit stamps; it
     contains ``sk``, the key and the attributes.  ``stored`` is None for an
-    empty table.
+    empty table.  New keys follow ``last_key``, which a caller gives if
+    ``stored`` is only a part of the table; it defaults to the largest there.
     """
     key = list(key)
     ts = F.lit(load_ts).cast("timestamp")
@@ -78,7 +80,7 @@ def upsert(
     if given:
         keyed_new = b.select(*key, F.col(sk).alias("_new_sk"))
     else:
-        top = stored.agg(F.max(sk).alias("m")).first()["m"]
+        top = stored.agg(F.max(sk)).first()[0] if last_key is None else last_key
         start = int(top) if top is not None else 0
         new_keys = b.select(*key).join(stored.select(*key), key, "left_anti")
         keyed_new = assign_dense_keys(new_keys, key, sk, start=start).withColumnRenamed(sk, "_new_sk")

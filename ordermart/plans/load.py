@@ -6,21 +6,26 @@ A load is one Spark application:
    version (new natural keys get new surrogate keys after the current
    maximum; stored keys and creation times stay), then checkpointed so its
    keys are fixed before anything joins to them;
-2. the fact is resolved against the merged dimensions, merged on
-   (order_id, order_item_id) and checkpointed;
-3. constraints are checked on the merged tables - any violation stops the
+2. the fact is resolved against the merged dimensions and merged on
+   (order_id, order_item_id) with the stored rows of the purchase months that
+   the batch touches; other months are neither read as a whole nor written;
+3. constraints are checked on the merged rows - any violation stops the
    load before a file is written;
 4. all eight tables are written to a new folder and published together.
+
+If another load was published since this one read the stored tables, it merges
+once more with what is stored now, as if it had started later.
 """
 
 from __future__ import annotations
 
+import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import date_key
@@ -39,12 +44,14 @@ from ..schemas import (
 )
 from ..session import checkpoint_root
 from ..sources.feeds import Feeds
-from ..sources.store import Version, WarehouseStore
+from ..sources.store import MONTH, Base, OverlappingLoadError, Version, WarehouseStore, purchase_month
 from . import dimensions as dims
 from .checks import assert_constraints
 from .fact import FactBuild
 from .warehouse import Warehouse, build_fact_from
 
+log = logging.getLogger(__name__)
+
 LOAD_COUNT_COLUMNS = "table_name string, inserted bigint, updated bigint, skipped bigint"
 
 
@@ -131,39 +138,124 @@ def merge_fact(fact_rows: DataFrame, stored_fact: DataFrame | None, load_ts) ->
     return MergeResult(result.table.checkpoint(eager=True))
 
 
+def merge_fact_months(store: WarehouseStore, base: Base, fact_rows: DataFrame, load_ts) -> tuple[MergeResult, list[str]]:
+    """Merge fact rows with the stored months they touch; also names the stored months that stay as they are.
+
+    A month is touched if a batch row belongs to it, or if it holds the earlier
+    version of one, which may have changed its month.
+    """
+    if base.current is None or not base.current.months:
+        return merge_fact(fact_rows, None, load_ts), []
+    spec = FACT_ORDER_ITEMS
+    batch, stored = fact_rows.checkpoint(), store.fact(base.current)
+    before = stored.join(batch.select(*spec.natural_key), spec.natural_key, "left_semi").select(MONTH)
+    touched = [r[0] for r in batch.select(purchase_month()).union(before).distinct().collect()]
+    last_key = stored.agg(F.max(spec.surrogate_key)).first()[0]
+    result = upsert(
+        stored.where(F.col(MONTH).isin(touched)), batch.drop(spec.surrogate_key), spec.natural_key, spec.surrogate_key,
+        load_ts, spec.column_names, last_key=last_key,
+    )
+    untouched = set(base.current.months) - {str(m) for m in touched}
+    return MergeResult(result.table.checkpoint()), sorted(untouched)
+
+
+class WarehouseLoad:
+    """One load of the nine feeds, merged with what is stored when it starts, and not stored until asked."""
+
+    def __init__(self, spark: SparkSession, feeds: Feeds, root: str, load_ts):
+        checkpoint_root(spark)
+        self.feeds, self.store, self.load_ts = feeds, WarehouseStore(spark, root), load_ts
+        self.merge()
+
+    def merge(self) -> None:
+        """Merge the feeds with the current version and check the result."""
+        self.seconds: dict[str, float] = {}
+        self._clock = time.perf_counter()
+        self.base = self.store.base()
+        stored = self.store.read(self.base.current) if self.base.current else {}
+        self.merged = merge_dimensions(self.feeds, stored, self.load_ts)
+        self.tables = {name: m.rows() for name, m in self.merged.items()}
+        self._lap("dimensions")
+        self.fact_build = resolve_against(self.feeds, self.tables)
+        fact, self.untouched = merge_fact_months(self.store, self.base, self.fact_build.fact, self.load_ts)
+        self.merged["fact_order_items"], self.tables["fact_order_items"] = fact, fact.rows()
+        self._lap("fact")
+        assert_constraints(self.tables)
+        self._lap("constraints")
+
+    def _lap(self, phase: str) -> None:
+        now = time.perf_counter()
+        self.seconds[phase] = round(now - self._clock, 3)
+        self._clock = now
+
+    def publish(self) -> LoadResult:
+        """Write and publish all tables; merges again as long as other loads come first."""
+        while True:
+            tallies = in_parallel(
+                {name: self.merged[name].counts for name in WAREHOUSE_TABLES} | {"_rejects": self.fact_build.rejects.count}
+            )
+            skipped = {"fact_order_items": tallies.pop("_rejects")}
+            counts = [(name, *tallies[name], skipped.get(name, 0)) for name in WAREHOUSE_TABLES]
+            self._lap("counts")
+            try:
+                version = self.store.write_version(self.tables, self.load_ts, self.base, self.untouched)
+            except OverlappingLoadError as error:
+                log.info("%s; merging again", error)
+                self.merge()
+                continue
+            self._lap("write_and_publish")
+            return LoadResult(version, counts, self.fact_build, self.seconds)
+
+
 def warehouse_load(spark: SparkSession, feeds: Feeds, root: str, load_ts) -> LoadResult:
     """Load the nine feeds into the store at ``root`` at time ``load_ts``."""
-    checkpoint_root(spark)
-    seconds: dict[str, float] = {}
-    clock = time.perf_counter()
+    return WarehouseLoad(spark, feeds, root, load_ts).publish()
 
-    def lap(phase: str) -> None:
-        nonlocal clock
-        now = time.perf_counter()
-        seconds[phase] = round(now - clock, 3)
-        clock = now
 
-    store = WarehouseStore(spark, root)
-    stored = store.read()
-    merged = merge_dimensions(feeds, stored, load_ts)
-    tables = {name: m.rows() for name, m in merged.items()}
-    lap("dimensions")
-    fb = resolve_against(feeds, tables)
-    fact = merge_fact(fb.fact, stored.get("fact_order_items"), load_ts)
-    merged["fact_order_items"] = fact
-    tables["fact_order_items"] = fact.rows()
-    lap("fact")
-    assert_constraints(tables)
-    lap("constraints")
-    tallies = in_parallel({name: merged[name].counts for name in WAREHOUSE_TABLES} | {"_rejects": fb.rejects.count})
-    skipped = tallies.pop("_rejects")
-    counts = [
-        (name, *tallies[name], skipped if name == "fact_order_items" else 0) for name in WAREHOUSE_TABLES
-    ]
-    lap("counts")
-    version = store.write_version(tables, load_ts)
-    lap("write_and_publish")
-    return LoadResult(version, counts, fb, seconds)
+def month_changes(spark: SparkSession, root: str, version: Version, load_ts) -> DataFrame:
+    """What the load at ``load_ts`` did to each purchase month of the fact, and whether it wrote the month's files."""
+    written = spark.createDataFrame(
+        [(m, folder == version.path) for m, folder in version.months.items()], "month string, written boolean"
+    )
+    at = F.lit(load_ts).cast("timestamp")
+    new, current = F.col("created_at") == at, F.col("updated_at") == at
+    counts = WarehouseStore(spark, root).fact(version).groupBy(MONTH).agg(
+        F.count_if(new).alias("inserted"), F.count_if(~new & current).alias("updated"), F.count_if(~current).alias("untouched")
+    )
+    of_month = F.broadcast(written.select(F.col("month").cast("date").alias(MONTH), "written"))  # a row per month
+    return counts.join(of_month, MONTH)
+
+
+def month_files(spark: SparkSession, root: str, version: Version) -> DataFrame:
+    """Rows, orders, files and bytes of each purchase month of the stored fact."""
+    rows = WarehouseStore(spark, root).fact(version, "_metadata.file_path", "_metadata.file_size")
+    # An order has one purchase time, so it belongs to one month.
+    orders = rows.groupBy(MONTH).agg(F.count_distinct("order_id").alias("order_count"))
+    files = rows.groupBy(MONTH, "file_path", "file_size").agg(F.count("*").alias("n"))
+    months = files.groupBy(MONTH).agg(
+        F.sum("n").alias("row_count"),
+        F.count("*").alias("file_count"),
+        F.sum("file_size").alias("total_bytes"),
+        F.max("file_size").alias("largest_file_bytes"),
+    )
+    # One row per month, so a single task can average them.
+    skew = F.col("row_count") / F.avg("row_count").over(Window.partitionBy(F.lit(0)))
+    return months.join(orders, MONTH).select(
+        MONTH, "row_count", "order_count", skew.alias("row_skew"), "file_count", "total_bytes", "largest_file_bytes"
+    )
+
+
+def rows_by_load(tables: Mapping[str, DataFrame], loads: Mapping[str, object]) -> DataFrame:
+    """Rows of each table by the loads that created and last updated them; ``loads`` has the time of each by name."""
+    names = F.create_map(*[x for name, at in loads.items() for x in (F.lit(at).cast("timestamp"), F.lit(name))])
+    found = None
+    for table, rows in tables.items():
+        counted = rows.groupBy(
+            F.lit(table).alias("table_name"), names[F.col("created_at")].alias("created_by"),
+            names[F.col("updated_at")].alias("updated_by"),
+        ).agg(F.count("*").alias("row_count"))
+        found = counted if found is None else found.union(counted)
+    return found
 
 
 def stored_warehouse(spark: SparkSession, root: str, version: Version | None = None) -> Warehouse:
@@ -221,10 +313,11 @@ def fact_reload_counts(
     store = WarehouseStore(spark, root)
     tables = {name: m.rows() for name, m in merge_dimensions(feeds, {}, t1).items()}
     fact_a = merge_fact(resolve_against(feeds, tables, batch_a).fact, None, t1)
-    first = store.write_version({"fact_order_items": fact_a.rows()}, t1)
+    first = store.write_version({"fact_order_items": fact_a.rows()}, t1, store.base())
+    base = store.base()
     stored_a = store.read(first)["fact_order_items"]
     fact_b = merge_fact(resolve_against(feeds, tables, batch_b).fact, stored_a, t2)
-    store.write_version({"fact_order_items": fact_b.rows()}, t2)
+    store.write_version({"fact_order_items": fact_b.rows()}, t2, base)
     return fact_b.table.agg(
         F.count_if(F.col("_in_stored")).cast("bigint").alias("inserted_first"),
         F.count_if(F.col("_in_batch") & ~F.col("_in_stored")).cast("bigint").alias("inserted_second"),
@@ -254,10 +347,11 @@ def customer_dimension_upsert(
         )
 
     first = _merge(DIM_CUSTOMER, {}, rows(batch_a), t1)
-    v1 = store.write_version({"dim_customer": first.rows()}, t1)
+    v1 = store.write_version({"dim_customer": first.rows()}, t1, store.base())
+    base = store.base()
     stored = {"dim_customer": store.read(v1)["dim_customer"]}
     second = _merge(DIM_CUSTOMER, stored, rows(batch_b), t2)
-    store.write_version({"dim_customer": second.rows()}, t2)
+    store.write_version({"dim_customer": second.rows()}, t2, base)
     return second.table.select(
         "customer_id", "customer_sk", "customer_unique_id", "customer_zip_code_prefix", "customer_city",
         "customer_state", "created_at", "updated_at",

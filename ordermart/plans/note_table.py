@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..operators.merge import upsert
 from ..operators.relational import first_row_per_key
 from ..schemas import NOTE_JSON_FIELDS, NOTE_KEY, NOTE_TEXT_FIELDS, NOTE_TRACKS
-from ..sources.store import WarehouseStore
+from ..sources.store import Base, Version, WarehouseStore
 from .annotations import CATEGORY_TRACK, CURRENT_TYPE, LEGACY_TYPE, validated_items
 
 log = logging.getLogger(__name__)
@@ -44,13 +44,13 @@ class NoteTable:
     def __init__(self, store: WarehouseStore):
         self.store = store
 
-    def rows(self) -> DataFrame | None:
-        """The stored notes; None before the first run."""
-        return self.store.read(names=[NOTE_TABLE]).get(NOTE_TABLE)
+    def rows(self, version: Version | None = None) -> DataFrame | None:
+        """The stored notes, by default of the current version; None before the first run."""
+        return self.store.read(version, names=[NOTE_TABLE]).get(NOTE_TABLE)
 
-    def _renamed(self, load_ts, by: str | None) -> tuple[DataFrame | None, int]:
+    def _renamed(self, base: Base, load_ts, by: str | None) -> tuple[DataFrame | None, int]:
         """Stored rows with the current entity type, changed ones stamped, and how many changed."""
-        stored = self.rows()
+        stored = self.rows(base.current) if base.current else None
         if stored is None:
             return None, 0
         legacy = (F.col("intelligence_track") == CATEGORY_TRACK) & (F.col("entity_type") == LEGACY_TYPE)
@@ -63,23 +63,28 @@ class NoteTable:
         )
         return stamped.drop("_legacy"), stored.where(legacy).count()
 
-    def _publish(self, table: DataFrame, load_ts) -> None:
+    def _publish(self, table: DataFrame, load_ts, base: Base) -> None:
         check_notes(table)
-        self.store.write_version({NOTE_TABLE: table}, load_ts)
+        self.store.write_version({NOTE_TABLE: table}, load_ts, base)
 
     def rename_legacy(self, load_ts) -> int:
         """Give stored rows of the older entity type the current one; returns how many."""
-        table, renamed = self._renamed(load_ts, None)
+        base = self.store.base()
+        table, renamed = self._renamed(base, load_ts, None)
         if renamed:
-            self._publish(table, load_ts)
+            self._publish(table, load_ts, base)
         return renamed
 
     def load(self, document: DataFrame, doc_name: str, load_ts, load_date: dt.date) -> NoteRun:
-        """Merge one document; a failed run leaves the stored table as it was."""
+        """Merge one document; a failed run leaves the stored table as it was.
+
+        Raises OverlappingLoadError if another run was stored meanwhile; the caller may then run it again.
+        """
+        base = self.store.base()
         items = validated_items(document)
         rejected = items.where(F.col("reason").isNotNull()).count()
         last = first_row_per_key(items.where(F.col("reason").isNull()), NOTE_KEY, [-F.col("item_pos")])
-        stored, renamed = self._renamed(load_ts, doc_name)
+        stored, renamed = self._renamed(base, load_ts, doc_name)
         batch = last.withColumns(
             {
                 "intelligence_date": F.lit(load_date),
@@ -95,7 +100,7 @@ class NoteTable:
         merged = upsert(stored, batch, NOTE_KEY, "note_sk", load_ts, COLUMNS, ["intelligence_date", "created_doc"])
         merged.table = merged.table.checkpoint()
         inserted, updated = merged.counts()
-        self._publish(merged.rows(), load_ts)
+        self._publish(merged.rows(), load_ts, base)
         run = NoteRun(doc_name, rejected, renamed, inserted, updated)
         log.info("loaded notes: %s", run)
         return run
