@@ -14,17 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.time import parse_time_text
-from .plans import annotations, checks, dimensions, profiling, questions, views
+from .plans import analyses, annotations, checks, dimensions, profiling, questions, views
 from .plans.load import stored_warehouse
 from .plans.load import warehouse_load as load_into
 from .plans.annotations import CATEGORY_TRACK, LEGACY_TYPE
 from .plans.fact import load_report
+from .plans.late_forecast import reported_forecast
+from .plans.load import month_files
 from .plans.load import warehouse_reload as reload_into
 from .plans.metrics import metric_query as run_metric_query
 from .plans.note_table import NoteTable, load_notes
 from .plans.warehouse import Warehouse, build_for_figures, build_warehouse
 from .schemas import NOTE_KEY, NOTE_TEXT_FIELDS, TIME_COLUMNS
-from .session import scratch_location
+from .session import checkpoint_root, scratch_location
 from .sources.feeds import Feeds, invalid_time_count
 from .sources.notes import json_items_ingest as unpack_items
 from .sources.store import WarehouseStore
@@ -32,6 +34,8 @@ from .sources.store import WarehouseStore
 # Load times used when a job stores tables.
 FIRST_LOAD = dt.datetime(2024, 1, 1, 0, 0, 0)
 SECOND_LOAD = dt.datetime(2024, 1, 2, 0, 0, 0)
+# Orders purchased from then on count as new in forecasts.
+FORECAST_CUT = dt.datetime(2021, 5, 1)
 
 
 # What figures read of each dimension beside its keys.
@@ -487,3 +491,49 @@ def repeat_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def seller_delivery_risk(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The ten most often late sellers among those with at least mean revenue."""
     return questions.seller_delivery_risk(figures_warehouse(spark, feeds_dir, "dim_seller", "dim_review"))
+
+
+# -- analyses --------------------------------------------------------------------
+
+
+def products_bought_together(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Pairs of products that share an order, and how much more often than chance."""
+    return analyses.products_bought_together(figures_warehouse(spark, feeds_dir, "dim_product"))
+
+
+def customer_cohorts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Customers by the month of their first purchase, and how many buy again in each later month."""
+    return analyses.customer_cohorts(figures_warehouse(spark, feeds_dir, "dim_customer"))
+
+
+def shipping_lanes(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Freight, distance, delivery time and lateness between seller and customer states."""
+    return analyses.shipping_lanes(figures_warehouse(spark, feeds_dir, "dim_customer", "dim_seller", "dim_geolocation"))
+
+
+def seller_dispatch_record(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Late dispatches of every seller, and the late deliveries that follow from them."""
+    return analyses.seller_dispatch_record(figures_warehouse(spark, feeds_dir, "dim_seller"))
+
+
+def payment_reconciliation(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """What was paid for each order against the value of its items."""
+    return analyses.payment_reconciliation(feeds_of(spark, feeds_dir))
+
+
+def review_complaint_words(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Words of bad and good reviews, with the share of reviews of each kind that have them."""
+    checkpoint_root(spark)
+    return analyses.review_complaint_words(dimensions.review_rows(feeds_of(spark, feeds_dir).typed("order_reviews")))
+
+
+def late_delivery_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The probability of a late delivery for every new order, learned from past deliveries."""
+    checkpoint_root(spark)
+    return reported_forecast(feeds_of(spark, feeds_dir), FORECAST_CUT)
+
+
+def fact_order_items_by_month(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Rows, files and bytes of each purchase month of the stored fact."""
+    root = scratch_location(spark, "warehouse")
+    return month_files(spark, root, load_into(spark, feeds_of(spark, feeds_dir), root, FIRST_LOAD).version)
