@@ -245,6 +245,22 @@ def month_files(spark: SparkSession, root: str, version: Version) -> DataFrame:
     )
 
 
+def item_details(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every stored item row with its value, places, category and review message."""
+    fact = tables["fact_order_items"].select(
+        "order_id", "order_item_id", "total_item_value", "customer_sk", "seller_sk", "product_sk", "review_sk"
+    )
+    attributes = {
+        "dim_customer": ("customer_sk", "customer_city"),
+        "dim_seller": ("seller_sk", "seller_city"),
+        "dim_product": ("product_sk", "product_category_name_english"),
+        "dim_review": ("review_sk", "review_comment_message"),
+    }
+    for table, (key, attribute) in attributes.items():
+        fact = fact.join(tables[table].select(key, attribute), key, "left")
+    return fact.select("order_id", "order_item_id", "total_item_value", *[a for _, a in attributes.values()])
+
+
 def rows_by_load(tables: Mapping[str, DataFrame], loads: Mapping[str, object]) -> DataFrame:
     """Rows of each table by the loads that created and last updated them; ``loads`` has the time of each by name."""
     names = F.create_map(*[x for name, at in loads.items() for x in (F.lit(at).cast("timestamp"), F.lit(name))])

@@ -206,7 +206,8 @@ def adhoc_select(wh: Warehouse, query: str, max_rows: int | None = 100,
     """
     register_views(wh, extra)
     text = query.strip().rstrip(";")
-    df = wh.fact.sparkSession.sql(f"SELECT * FROM ({text}) AS adhoc")
+    # The bracket stands on a line of its own, as the text may end in a comment.
+    df = wh.fact.sparkSession.sql(f"SELECT * FROM ({text}\n) AS adhoc")
     return df if max_rows is None or OWN_LIMIT.search(text) else df.limit(max_rows)
 
 

@@ -9,7 +9,8 @@ NULLs.  Two views are offered:
 * ``typed`` - ``raw`` plus time text parsed to TIMESTAMP_NTZ and money as
   exact DECIMAL(14,2).  Builders work on this view.
 
-Parquet exports and headed CSV exports are both accepted.
+Parquet exports and headed CSV exports are both accepted.  A CSV export needs
+no row numbers: its rows are numbered in file order.
 """
 
 from __future__ import annotations
@@ -17,14 +18,16 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, _parse_datatype_string
+from pyspark.sql.types import StringType, StructField, StructType, _parse_datatype_string
 
 from ..functions.numeric import exact_cast, to_money
 from ..functions.text import null_if_missing
 from ..functions.time import is_invalid_time_text, parse_time_text
-from ..schemas import FEEDS, MONEY_COLUMNS, TIME_COLUMNS
+from ..schemas import FEEDS, MONEY_COLUMNS, ORDINAL, TIME_COLUMNS
+
+MALFORMED = "_malformed"  # takes the text of rows that don't fit the header
 
 
 class MissingColumnsError(ValueError):
@@ -62,6 +65,44 @@ def _cast_text(name: str, sql_type: str) -> Column:
     return exact_cast(col, sql_type, name)
 
 
+def read_csv_text(spark: SparkSession, path: str, feed: str, multi_line: bool) -> DataFrame:
+    """All columns of a headed CSV export as text, with row numbers if the feed has them and the file doesn't.
+
+    A row with more or fewer fields than the header stops the job.
+    """
+    # Without all columns a row of another length would go unnoticed.
+    reader = spark.read.options(header=True, escape='"', multiLine=multi_line, columnPruning=False)
+    names = reader.csv(path).columns
+    schema = StructType([StructField(c, StringType(), True) for c in [*names, MALFORMED]])
+    rows = reader.schema(schema).option("columnNameOfCorruptRecord", MALFORMED).csv(path)
+    message = F.concat_ws(" ", F.lit(f"a row of feed {feed} has another number of fields than the header:"), MALFORMED, names[0])
+    rows = rows.where(F.when(F.col(MALFORMED).isNull(), F.lit(True)).otherwise(F.raise_error(message).cast("boolean")))
+    if ORDINAL in names or ORDINAL not in dict(FEEDS[feed]):
+        return rows.drop(MALFORMED)
+    return number_rows(rows.drop(MALFORMED)).withColumn(ORDINAL, F.col(ORDINAL).cast("string"))
+
+
+def number_rows(rows: DataFrame) -> DataFrame:
+    """Add ``line_no``: 1, 2, ... in the order of the files' names and of the rows in them.
+
+    Files are read in pieces, side by side.  The pieces are counted first, so a
+    row's number is the rows of earlier pieces plus its place in its own.
+    """
+    piece = ["_file", "_start"]
+    placed = rows.select(
+        "*",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_at"),
+    )
+    # One row per piece of at least some megabytes: few enough to number in one task and to send to all.
+    pieces = placed.groupBy(*piece).agg(F.count("*").alias("_rows"), F.min("_at").alias("_first"))
+    earlier = F.sum("_rows").over(Window.orderBy(*piece).rowsBetween(Window.unboundedPreceding, -1))
+    pieces = pieces.select(*piece, (F.coalesce(earlier, F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    numbered = placed.join(F.broadcast(pieces), piece)
+    return numbered.select(*rows.columns, (F.col("_at") + F.col("_shift")).alias(ORDINAL))
+
+
 def read_raw_feed(
     spark: SparkSession,
     path: str,
@@ -74,14 +115,7 @@ def read_raw_feed(
         check_required_columns(feed, spark.read.parquet(path).columns)
         df = spark.read.schema(declared_schema(feed)).parquet(path)
     elif fmt == "csv":
-        text = (
-            spark.read.option("header", True)
-            .option("inferSchema", False)
-            .option("escape", '"')
-            .option("multiLine", multi_line)
-            .option("mode", "PERMISSIVE")
-            .csv(path)
-        )
+        text = read_csv_text(spark, path, feed, multi_line)
         check_required_columns(feed, text.columns)
         df = text.select(*[_cast_text(c, t).alias(c) for c, t in FEEDS[feed]])
     else:

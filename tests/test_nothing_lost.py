@@ -66,6 +66,7 @@ def test_own_limit_replaces_the_row_cap(spark):
     assert count(f"{rows} limit 300 offset 150 ;") == 250
     assert count(f"SELECT * FROM ({rows} LIMIT 300)") == 100
     assert count(rows, max_rows=None) == 400
+    assert count(f"{rows} -- numbers") == 100
 
 
 def test_items_without_an_optional_date_form_a_group(spark):
