@@ -3,8 +3,8 @@
 A text starts as single characters.  Every two neighbours that together are a
 piece of the vocabulary stand on an agenda ordered by the piece's score; the
 best pair is merged, its new neighbours join the agenda, and so on until it is
-empty.  Since no piece has a space after another character, this runs on each
-run of spaces with the word behind it, and such segments are remembered.
+empty.  A text is first cut where no piece of the vocabulary can lie across, for
+instance between a letter and a comma, and the ids of such segments are remembered.
 
 What an Arrow batch has of new segments is checked against the sentencepiece
 library, so a vocabulary of another type, or with rules of its own, stops the job.
@@ -26,33 +26,28 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from ordermart.llm.columns import map_texts
+from ordermart.llm.memory import Remembered
 
 SPACE = "▁"  # how vocabularies write a space
-SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-BEFORE = "a"
-# Segments in each of the two generations that a worker remembers; about 250 bytes each.
-GENERATION = 400_000
+# Added to a model: field 3, its text rules, of 4 bytes: 3, a space before the text, and 4, dropping spaces, are off.
+SPACES_AS_THEY_ARE = bytes([3 << 3 | 2, 4, 3 << 3, 0, 4 << 3, 0])
 
 
-class Remembered:
-    """Values by key; those not asked for during a whole generation are forgotten."""
+def segment_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Cuts a text where no piece can lie across: between characters that no chain of pieces connects.
 
-    def __init__(self, most: int = GENERATION):
-        self.most, self.recent, self.older = most, {}, {}
-
-    def find(self, keys: list) -> list:
-        """The value of each key, None where it isn't known."""
-        found = list(map(self.recent.get, keys))
-        if None in found:
-            for i, value in enumerate(found):
-                if value is None and (value := self.older.get(keys[i])) is not None:
-                    found[i] = self.recent[keys[i]] = value
-        return found
-
-    def add(self, values: dict) -> None:
-        if len(self.recent) + len(values) > self.most:
-            self.older, self.recent = self.recent, {}
-        self.recent.update(values)
+    A segment is a run of connected characters, such as the letters of one
+    script, with the spaces before it.
+    """
+    group = {}
+    for piece in pieces:
+        if SPACE in (word := piece.lstrip(SPACE)):
+            raise ValueError("a piece has a space after another character, so words cannot be encoded by themselves")
+        joined = set(word).union(*(group.get(c, ()) for c in word))
+        group.update(dict.fromkeys(joined, joined))
+    groups = {id(g): "".join(map(re.escape, sorted(g))) for g in group.values() if len(g) > 1}
+    runs = "|".join(f"[{g}]+" for g in sorted(groups.values(), key=len, reverse=True))
+    return re.compile(f"{SPACE}*(?:{runs}|[^{SPACE}])|{SPACE}+" if runs else f"{SPACE}*[^{SPACE}]|{SPACE}+")
 
 
 class MergeEncoder:
@@ -65,11 +60,10 @@ class MergeEncoder:
         self.ids = {self.library.id_to_piece(i): i for i in every if i not in special}
         self.order = {piece: -self.library.get_score(i) for piece, i in self.ids.items()}
         self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
-            raise ValueError("a piece has a space after another character, so words cannot be encoded by themselves")
-        if self.library.normalize(BEFORE) != SPACE + BEFORE:
-            raise ValueError("the model puts no space before a text, so its first word differs from later ones")
-        self.segments = Remembered()
+        # For single segments, whose spaces are in place already.
+        self.plain = SentencePieceProcessor(model_proto=self.library.serialized_model_proto() + SPACES_AS_THEY_ARE)
+        self.cut = segment_pattern(self.ids).findall
+        self.known = Remembered()
 
     def merge(self, segment: str) -> list[str]:
         """The pieces that are left when no two neighbours can be merged."""
@@ -103,29 +97,20 @@ class MergeEncoder:
             return ids
         return [i for p, known in zip(pieces, ids) for i in ([self.bytes[b] for b in p.encode()] if known is None else [known])]
 
-    def learn(self, segments: list[str]) -> dict[str, bytes]:
+    def learn(self, segments: list[str]) -> Iterable[bytes]:
         """Ids of new segments as unsigned 32-bit integers, once the library agrees with them."""
         ids = list(map(self.segment_ids, segments))
-        # Behind another word, since the library puts a space before the first.
-        known = self.library.encode(BEFORE)
-        whole = self.library.encode([BEFORE + s for s in segments], num_threads=1)
-        if whole != [known + i for i in ids]:
+        if ids != self.plain.encode(segments, num_threads=1):
             raise ValueError("these ids differ from the sentencepiece library's: the model is not a plain merge-type one")
-        learned = {s: array("I", i).tobytes() for s, i in zip(segments, ids)}
-        self.segments.add(learned)
-        return learned
+        return (array("I", i).tobytes() for i in ids)
 
     def encode(self, texts: Iterable[str | None], end: bool = True) -> Iterator[list[int]]:
         """Each text's ids (null: of the empty text), with an end id unless ``end`` is off."""
-        split = [SEGMENT.findall(self.library.normalize(t or "")) for t in texts]
-        found = [self.segments.find(s) for s in split]
-        new = {s for segments, ids in zip(split, found) if None in ids for s, known in zip(segments, ids) if known is None}
-        learned = self.learn(list(new)) if new else {}
+        split = [self.cut(self.library.normalize(t or "")) for t in texts]
+        self.known.hold(set().union(*split), self.learn)
         last = [self.library.eos_id()] if end else []
-        for segments, ids in zip(split, found):
-            if None in ids:
-                ids = [learned[s] if known is None else known for s, known in zip(segments, ids)]
-            yield array("I", b"".join(ids)).tolist() + last
+        for segments in split:
+            yield array("I", b"".join(map(self.known.__getitem__, segments))).tolist() + last
 
     def decode(self, ids: list[list[int]]) -> list[str]:
         return self.library.decode(ids, num_threads=1)

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from ordermart.llm import sentence_pieces
+from ordermart.llm import memory, sentence_pieces
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 TEXTS = [
@@ -48,9 +48,21 @@ def test_any_text_equals_the_library(texts):
 
 
 def test_forgotten_segments_are_learned_again():
-    memory = sentence_pieces.Remembered(most=2)
-    memory.add({"a": 1, "b": 2})
-    memory.add({"c": 3})
-    assert memory.find(["a", "c", "x"]) == [1, 3, None]
-    memory.add({"d": 4})
-    assert memory.find(["b"]) == [None] and memory.find(["a", "d"]) == [1, 4]
+    known, learned = memory.Remembered(most=1), []
+
+    def learn(keys: list[str]) -> list[str]:
+        learned.append(sorted(keys))
+        return [k.upper() for k in keys]
+
+    for keys in ["ab", "bc", "cd", "ad"]:
+        known.hold(set(keys), learn)
+        assert all(known[k] == k.upper() for k in keys)
+    # b and c were still known from the generation before; a was not, two generations later.
+    assert learned == [["a", "b"], ["c"], ["d"], ["a"]]
+
+
+def test_texts_are_cut_only_where_no_piece_lies_across():
+    cut = sentence_pieces.segment_pattern(["▁ab", "bc", ",.", "▁▁", "x"]).findall
+    assert cut("▁▁abcx,.▁") == ["▁▁abc", "x", ",.", "▁"]
+    with pytest.raises(ValueError, match="space after another character"):
+        sentence_pieces.segment_pattern(["a▁b"])
