@@ -82,7 +82,7 @@ class ByteBpe:
         self.vocabulary = vocabulary
         self.ranks = {piece: i for i, piece in enumerate(vocabulary)}
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model_bytes(vocabulary))
-        self.pieces = PieceEncoder(self._encode_tokens, self._encode_any, "I", keep_space=True)
+        self.pieces = PieceEncoder(self._encode_tokens, self._encode_any, "I")
 
     def _encode_tokens(self, tokens: list[str]) -> list[list[int]]:
         """Each pre-token's ids; one that is in the vocabulary is one id, even where no merges lead to it."""

@@ -1,8 +1,8 @@
-"""Encode texts space by space, so that a word met before costs one lookup.
+"""Encode texts piece by piece, so that a word met before costs one lookup.
 
-Tokenizers split a text into pre-tokens before they merge anything, and a space
-followed by a non-space always starts a new one.  A text cut at those places
-and encoded part by part therefore gives exactly the ids of the whole text.
+Tokenizers split a text into pre-tokens before they merge anything.  A text cut
+only where one pre-token ends and another starts, and encoded piece by piece,
+therefore gives exactly the ids of the whole text.
 """
 
 from __future__ import annotations
@@ -10,109 +10,46 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-# Parts, and words, remembered by one Python worker; about 200 bytes each.
-MOST_REMEMBERED = 800_000
-# Characters whose new words are encoded in one call.
-TOGETHER = 2_000_000
+from ordermart.llm.memory import Remembered
 
-# Words of these letters are one pre-token each, and so are a comma, a full stop
-# or a line break beside them.
-_LETTERS = "[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+"
-_PLAIN = re.compile(f"( ?{_LETTERS})([,.]?)(?:(\n)({_LETTERS})([,.]?))?")
-_MARKS = [",", ".", "\n"]
-
-
-class _Known(dict):
-    """Ids by part; a part that is not there yet is noted in ``new``."""
-
-    def __init__(self):
-        super().__init__()
-        self.new: dict = {}
-
-    def __missing__(self, part) -> None:
-        self.new[part] = None
+_LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
+# A word of Latin letters up to a space, comma, full stop or line break; one of these marks by
+# itself; or anything else up to the next space that has no white space behind it.
+_PIECE = re.compile(
+    f" ?[{_LETTERS}]+(?=[ ,.\n]|\\Z)|[,.](?=[ \n{_LETTERS}]|\\Z)|\n(?=[{_LETTERS}])|(?s:.)(?:[^ ]+| (?=\\s|\\Z))*"
+)
+_WORD = re.compile(f" ?[{_LETTERS}]+")
 
 
 class PieceEncoder:
-    """Turns texts into little-endian ids, remembering each part between spaces.
+    """Turns texts into little-endian ids, remembering the ids of each piece.
 
     ``encode_words`` encodes words of Latin letters, each perhaps with a space
     before it; ``encode_any`` encodes any strings.  ``typecode`` is the ids'
-    array type; ``keep_space`` says whether a space belongs to the part after it.
+    array type.
     """
 
-    def __init__(self, encode_words: Callable, encode_any: Callable, typecode: str, keep_space: bool):
-        self.encode_words, self.encode_any = encode_words, encode_any
-        self.typecode, self.keep_space = typecode, keep_space
-        self.known, self.words, self.marks = _Known(), {}, self._stored(encode_any, _MARKS)
-
-    def _stored(self, encode: Callable[[list[str]], list[list[int]]], strings: list[str]) -> dict[str, bytes]:
-        return {s: array(self.typecode, ids).tobytes() for s, ids in zip(strings, encode(strings))}
+    def __init__(self, encode_words: Callable, encode_any: Callable, typecode: str):
+        self.encode_words, self.encode_any, self.typecode = encode_words, encode_any, typecode
+        self.known = Remembered()
 
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text (null: of the empty text) as bytes."""
-        group, size = [], 0
-        for text in texts:
-            group.append(text or "")
-            size += len(group[-1])
-            if size > TOGETHER:
-                yield from self._encode_group(group)
-                group, size = [], 0
-        yield from self._encode_group(group)
-
-    def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
-        known = self.known
-        if len(known) > MOST_REMEMBERED:
-            known.clear()
-        split = [t.split(" ") for t in texts]
-        for parts in split:
-            parts[0] = (parts[0],)  # has no space before it
-        found = [list(map(known.__getitem__, parts)) for parts in split]
-        if self.keep_space and any(not p or p[0].isspace() for p in known.new if isinstance(p, str)):
-            for i, parts in enumerate(split):
-                if None in found[i] and any(not p or p[0].isspace() for p in parts[1:]):
-                    split[i] = self._joined(parts)
-                    found[i] = list(map(known.__getitem__, split[i]))
-            known.new = {p: None for p in known.new if isinstance(p, tuple) or p and not p[0].isspace()}
-        if known.new:
-            self._learn(list(known.new))
-            known.new = {}
-        for parts, ids in zip(split, found):
-            for i in [i for i, x in enumerate(ids) if x is None]:
-                ids[i] = known[parts[i]]
-            yield b"".join(ids)
-
-    @staticmethod
-    def _joined(parts: list) -> list:
-        """Undo the cuts inside runs of white space, which are split as a whole."""
-        out = [[parts[0][0]]]
-        for p in parts[1:]:
-            if not p or p[0].isspace():
-                out[-1].append(p)
-            else:
-                out.append([p])
-        first, *rest = (" ".join(p) for p in out)
-        return [(first,), *rest]
-
-    def _learn(self, parts: list) -> None:
-        lead = " " if self.keep_space else ""
-        strings = [p[0] if isinstance(p, tuple) else lead + p for p in parts]
-        plain = [m and [g for g in m.groups() if g] for m in map(_PLAIN.fullmatch, strings)]
-        words = self.words
-        if len(words) > MOST_REMEMBERED:
-            words.clear()
-        words.update(self.marks)
-        if new := list({w for m in plain if m for w in m}.difference(words)):
-            words.update(self._stored(self.encode_words, new))
-        others = self._stored(self.encode_any, list({s for s, m in zip(strings, plain) if not m}))
-        self.known.update(
-            (p, b"".join([words[w] for w in m]) if m else others[s]) for p, s, m in zip(parts, strings, plain)
-        )
+        split = [_PIECE.findall(t or "") for t in texts]
+        self.known.hold(set().union(*split), self._learn)
+        for pieces in split:
+            yield b"".join(map(self.known.__getitem__, pieces))
+
+    def _learn(self, pieces: list[str]) -> list[bytes]:
+        word = list(map(_WORD.fullmatch, pieces))
+        words = iter(self.encode_words([p for p, w in zip(pieces, word) if w]))
+        others = iter(self.encode_any([p for p, w in zip(pieces, word) if not w]))
+        return [array(self.typecode, next(words if w else others)).tobytes() for w in word]
 
 
 def byte_characters() -> dict[int, str]:
@@ -127,7 +64,7 @@ def file_encoder(path: str, typecode: str, keep_space: bool) -> PieceEncoder:
     """The worker's encoder for a byte-level tokenizer file; texts have no special tokens.
 
     Plain words go straight to the file's merges, everything else through the
-    whole tokenizer.  A file used without ``keep_space`` lower-cases its texts.
+    whole tokenizer.  A file used without ``keep_space`` drops spaces and lower-cases its texts.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
@@ -135,11 +72,11 @@ def file_encoder(path: str, typecode: str, keep_space: bool) -> PieceEncoder:
     merge, characters = tokenizer.model.tokenize, byte_characters()
 
     def encode_words(words: list[str]) -> list[list[int]]:
-        spelled = "\n".join(words if keep_space else [w.lower() for w in words])
+        spelled = "\n".join(words if keep_space else [w.lstrip().lower() for w in words])
         lines = spelled.encode().decode("latin-1").translate(characters).split(characters[10])
-        return [[t.id for t in merge(w)] for w in lines]
+        return [[t.id for t in merge(w)] for w in lines[: len(words)]]
 
     def encode_any(strings: list[str]) -> list[list[int]]:
         return [e.ids for e in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
 
-    return PieceEncoder(encode_words, encode_any, typecode, keep_space)
+    return PieceEncoder(encode_words, encode_any, typecode)

@@ -3,11 +3,14 @@
 import os
 import random
 import zlib
+from functools import lru_cache
 from math import ceil
 
 import numpy as np
 import pytest
 import tiktoken
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from ordermart.llm import byte_bpe, packing, token_files
@@ -25,10 +28,18 @@ TEXTS = [
     "x" * 3000 + " y",
     "<|endoftext|> is plain text here",
     "\x1c odd \x1f controls \x00",
+    "word..., word.\n\nNext \n line.\n two\u0301 abc\u0142 x\u00d7y, it's.Here a.b,c\nd\n",
 ]
 SCHEMA = "doc_id long, text string, ids string"  # an extra column whose name clashes with an output
 
 
+@lru_cache
+def whole_tokenizer(path: str) -> Tokenizer:
+    library = Tokenizer.from_file(path)
+    library.encode_special_tokens = True
+    return library
+
+
 @pytest.fixture(scope="module")
 def texts(spark):
     rows = [(i, t, "extra") for i, t in enumerate(TEXTS)]
@@ -119,3 +130,12 @@ def test_damaged_record_is_noticed():
     record[14] ^= 1  # made up for the test: one bit flipped in the data
     with pytest.raises(ValueError, match="damaged record data"):
         token_files.read_frame(io.BytesIO(record))
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.text(alphabet=st.one_of(st.sampled_from("ab\u00e9\u0142A  ,.\n\t's1\u0301\u3000"), st.characters(exclude_categories=["Cs"])), max_size=50))
+def test_any_text_is_cut_without_changing_its_ids(text):
+    for name, keep_space in [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)]:
+        path = os.path.join(FOLDER, name)
+        expected = whole_tokenizer(path).encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(next(file_encoder(path, "I", keep_space).encode([text])), "<u4").tolist() == expected
