@@ -17,6 +17,9 @@ from tokenizers import Tokenizer
 
 from ordermart.llm.memory import Remembered
 
+# Pieces of several texts that are looked up at once; about 100 bytes each.
+TOGETHER = 500_000
+
 _LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
 # A word of Latin letters up to a space, comma, full stop or line break; one of these marks by
 # itself; or anything else up to the next space that has no white space behind it.
@@ -40,7 +43,16 @@ class PieceEncoder:
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text (null: of the empty text) as bytes."""
-        split = [_PIECE.findall(t or "") for t in texts]
+        split, size = [], 0
+        for text in texts:
+            split.append(_PIECE.findall(text or ""))
+            size += len(split[-1])
+            if size > TOGETHER:
+                yield from self._joined(split)
+                split, size = [], 0
+        yield from self._joined(split)
+
+    def _joined(self, split: list[list[str]]) -> Iterator[bytes]:
         self.known.hold(set().union(*split), self._learn)
         for pieces in split:
             yield b"".join(map(self.known.__getitem__, pieces))
