@@ -26,6 +26,8 @@ _LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
 _PIECE = re.compile(
     f" ?[{_LETTERS}]+(?=[ ,.\n]|\\Z)|[,.](?=[ \n{_LETTERS}]|\\Z)|\n(?=[{_LETTERS}])|(?s:.)(?:[^ ]+| (?=\\s|\\Z))*"
 )
+# The same without one space in front, for tokenizers that drop spaces: fewer different words.
+_PIECE_AFTER_SPACE = re.compile(f" ?({_PIECE.pattern.replace(' ?', '', 1)})")
 _WORD = re.compile(f" ?[{_LETTERS}]+")
 
 
@@ -34,10 +36,11 @@ class PieceEncoder:
 
     ``encode_words`` encodes words of Latin letters, each perhaps with a space
     before it; ``encode_any`` encodes any strings.  ``typecode`` is the ids'
-    array type.
+    array type; ``keep_space`` says whether spaces matter to the ids.
     """
 
-    def __init__(self, encode_words: Callable, encode_any: Callable, typecode: str):
+    def __init__(self, encode_words: Callable, encode_any: Callable, typecode: str, keep_space: bool = True):
+        self.cut = (_PIECE if keep_space else _PIECE_AFTER_SPACE).findall
         self.encode_words, self.encode_any, self.typecode = encode_words, encode_any, typecode
         self.known = Remembered()
 
@@ -45,7 +48,7 @@ class PieceEncoder:
         """The ids of each text (null: of the empty text) as bytes."""
         split, size = [], 0
         for text in texts:
-            split.append(_PIECE.findall(text or ""))
+            split.append(self.cut(text or ""))
             size += len(split[-1])
             if size > TOGETHER:
                 yield from self._joined(split)
@@ -84,11 +87,11 @@ def file_encoder(path: str, typecode: str, keep_space: bool) -> PieceEncoder:
     merge, characters = tokenizer.model.tokenize, byte_characters()
 
     def encode_words(words: list[str]) -> list[list[int]]:
-        spelled = "\n".join(words if keep_space else [w.lstrip().lower() for w in words])
+        spelled = "\n".join(words if keep_space else [w.lower() for w in words])
         lines = spelled.encode().decode("latin-1").translate(characters).split(characters[10])
         return [[t.id for t in merge(w)] for w in lines[: len(words)]]
 
     def encode_any(strings: list[str]) -> list[list[int]]:
         return [e.ids for e in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
 
-    return PieceEncoder(encode_words, encode_any, typecode)
+    return PieceEncoder(encode_words, encode_any, typecode, keep_space)
