@@ -9,14 +9,15 @@ candidates are linked only if their bags really overlap by ``SIMILARITY``.
 
 Buckets of a few texts are compared pair by pair.  In larger ones every text
 first meets the bucket's most connected member, which in a family of edited
-copies is the original, and the bucket is split again by two, four, ... bands at
-once.  Texts that these links leave outside the bucket's largest class then meet
-all of the bucket that is not in their own class, so no pair stays uncompared.
+copies is the original.  Texts that these links leave outside the bucket's
+largest class then meet all of the bucket that is not in their own class, so no
+pair stays uncompared.  They meet in tiles of bounded size that hold the bags
+themselves; a tile gives only the links that join two classes, at most one less
+than it has texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -33,9 +34,9 @@ WINDOW, SIMILARITY = 5, 0.8
 BANDS, BAND_REGISTERS = 24, 4
 REGISTERS = BANDS * BAND_REGISTERS
 # Buckets up to this size are compared pair by pair.
-PAIRED = 24
-# Texts of a large bucket that are compared with as many others at once.
-BLOCK = 256
+PAIRED = 8
+# Bytes of a large bucket, bags included, that are compared with as many others at once.
+BLOCK = 16_000_000
 # Registers agree with a standard deviation of 0.04 at the threshold; four of these below it cannot be a link.
 LEAST_AGREEMENT = 0.64
 
@@ -76,10 +77,14 @@ def window_hashes(text: str) -> np.ndarray:
 
 
 def bag(text: str) -> np.ndarray:
-    """Sorted hashes of windows, the second, third, ... occurrence of one being hashes of their own."""
+    """Sorted hashes of windows, the second, third, ... occurrence of one being hashes of their own.
+
+    They have 32 bits: of a million windows, about 200 meet a wrong one.
+    """
     windows, times = np.unique(window_hashes(text), return_counts=True)
     nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-    return np.unique(scramble(np.repeat(windows, times) + nth.astype(np.uint64) * GOLDEN))
+    hashes = scramble(np.repeat(windows, times) + nth.astype(np.uint64) * GOLDEN)
+    return np.unique((hashes >> np.uint64(32)).astype(np.uint32).view(np.int32))
 
 
 def signature(text: str) -> np.ndarray | None:
@@ -144,80 +149,22 @@ def _node(text: str) -> F.Column:
     return F.unhex(F.md5(F.col(text).cast("string").cast("binary")))
 
 
-def _buckets(signed: DataFrame, together: int) -> DataFrame:
-    """(bucket, node, n) for texts that share ``together`` neighbouring bands with another."""
-    ring = F.concat("bands", "bands")
-    keys = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.slice(ring, i + 1, together)))
-    rows = signed.select("node", F.explode(keys).alias("bucket"))
-    sizes = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    return rows.join(sizes, "bucket")
-
-
 def _pair(a: str, b: str) -> list[F.Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
 def candidate_pairs(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs of nodes (a < b) that share a bucket and may be linked, and the large buckets, of which these are not all."""
-    found, left, together, large = [], signed, 1, None
-    while True:
-        shared = _buckets(left, together).checkpoint()
-        few, many = shared.where(F.col("n") <= PAIRED), shared.where(F.col("n") > PAIRED)
-        large = many if large is None else large
-        other = few.select("bucket", F.col("node").alias("other"))
-        found.append(few.join(other, "bucket").where("node < other").select(*_pair("node", "other")))
-        if many.isEmpty():
-            break
-        links = shared.groupBy("node").agg(F.sum("n").alias("links"))
-        most = many.join(links, "node").groupBy("bucket").agg(F.max(F.struct("links", "node")).alias("most"))
-        star = many.join(most.select("bucket", F.col("most.node").alias("other")), "bucket")
-        found.append(star.where("node != other").select(*_pair("node", "other")))
-        if together >= BANDS:
-            break
-        left = signed.join(many.select("node").distinct(), "node", "left_semi")
-        together *= 2
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.union(more)
-    return pairs.distinct(), large
-
-
-def uncompared_pairs(large: DataFrame, components: DataFrame, signed: DataFrame) -> DataFrame:
-    """Pairs of nodes (a < b) in one large bucket but in different components whose registers allow a link.
-
-    Pairs within a bucket's largest component need no look, so only the nodes
-    outside it meet the whole bucket, block by block.
-    """
-    named = large.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    sizes = named.groupBy("bucket", "component").agg(F.count("*").alias("size"))
-    main = sizes.groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("main"), F.count("*").alias("parts"))
-    # A bucket that is one component has nothing left to compare.
-    split = named.join(main.where("parts > 1").select("bucket", F.col("main.component").alias("main")), "bucket")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    members = split.join(signed.select("node", "registers"), "node").select(
-        "bucket",
-        F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"),
-        blocks.alias("blocks"),
-        (F.col("component") != F.col("main")).alias("outside"),
-        F.struct("node", "component", "registers").alias("member"),
-    ).checkpoint()
-    whole = members.groupBy("bucket", "block").agg(F.collect_list("member").alias("members"))
-    outside = members.where("outside").groupBy("bucket", "block", "blocks").agg(F.collect_list("member").alias("others"))
-    met = outside.select("bucket", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "others")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                x, y = (batch.column(i)[row].values for i in (0, 1))
-                of_x, of_y = (np.frombuffer(b"".join(v.field("registers").to_pylist()), np.uint8) for v in (x, y))
-                of_x, of_y = of_x.reshape(-1, REGISTERS), of_y.reshape(-1, REGISTERS)
-                named_x, named_y = (np.array(v.field("component").to_pylist(), object) for v in (x, y))
-                likely = np.stack([(of_y == r).mean(1) >= LEAST_AGREEMENT for r in of_x])
-                i, j = np.nonzero(likely & (named_x[:, None] != named_y[None, :]))
-                yield pa.RecordBatch.from_arrays([x.field("node").take(pa.array(i)), y.field("node").take(pa.array(j))], ["x", "y"])
-
-    tiles = met.join(whole, ["bucket", "block"]).select("others", "members")
-    return tiles.mapInArrow(compare, "x binary, y binary").select(*_pair("x", "y")).distinct()
+    """Pairs of nodes (a < b) that share a bucket, and the large buckets (band, bucket, node, n), of which these are not all."""
+    rows = signed.select("node", F.posexplode("bands").alias("band", "bucket"))
+    sizes = rows.groupBy("band", "bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = rows.join(sizes, ["band", "bucket"]).checkpoint()
+    few, many = shared.where(F.col("n") <= PAIRED), shared.where(F.col("n") > PAIRED)
+    each = few.join(few.select("band", "bucket", F.col("node").alias("other")), ["band", "bucket"]).where("node < other")
+    links = shared.groupBy("node").agg(F.sum("n").alias("links"))
+    most = many.join(links, "node").groupBy("band", "bucket").agg(F.max(F.struct("links", "node")).alias("most"))
+    star = many.join(most.select("band", "bucket", F.col("most.node").alias("other")), ["band", "bucket"])
+    pairs = each.select(*_pair("node", "other")).union(star.where("node != other").select(*_pair("node", "other")))
+    return pairs.distinct(), many
 
 
 def _agreement(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -226,31 +173,97 @@ def _agreement(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series((x == y).mean(1))
 
 
-def verified_links(pairs: DataFrame, signed: DataFrame, texts: DataFrame, text: str) -> DataFrame:
-    """The pairs whose bags overlap by SIMILARITY: first by their registers, then by the windows themselves."""
-    registers = signed.select("node", "registers")
-    agreement = F.pandas_udf(_agreement, "double")
-    likely = (
-        pairs.join(registers.toDF("a", "of_a"), "a")
-        .join(registers.toDF("b", "of_b"), "b")
-        .where(agreement("of_a", "of_b") >= LEAST_AGREEMENT)
-        .select("a", "b")
-        .checkpoint()
-    )
-    needed = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+def likely_pairs(pairs: DataFrame, signed: DataFrame) -> DataFrame:
+    """The pairs whose registers allow a link."""
+    registers, agreement = signed.select("node", "registers"), F.pandas_udf(_agreement, "double")
+    both = pairs.join(registers.toDF("a", "of_a"), "a").join(registers.toDF("b", "of_b"), "b")
+    return both.where(agreement("of_a", "of_b") >= LEAST_AGREEMENT).select("a", "b")
+
+
+def bags_of(nodes: DataFrame, texts: DataFrame, text: str) -> DataFrame:
+    """(node, bag) for the given nodes."""
     whole = texts.select(_node(text).alias("node"), F.col(text).alias("text"))
-    once = whole.join(needed, "node", "left_semi").dropDuplicates(["node"])
-    bags = map_texts(once, lambda: lambda batch: [[bag(t).astype(np.int64) for t in batch]], "bag array<long>", "node", "text")
-    bags = bags.checkpoint()
+    once = whole.join(nodes, "node", "left_semi").dropDuplicates(["node"])
+    return map_texts(once, lambda: lambda batch: [[bag(t) for t in batch]], "bag array<int>", "node", "text")
+
+
+def verified_links(pairs: DataFrame, bags: DataFrame) -> DataFrame:
+    """The pairs whose bags overlap by SIMILARITY."""
     both = F.size(F.array_intersect("bag_a", "bag_b"))
     return (
-        likely.join(bags.toDF("a", "bag_a"), "a")
+        pairs.join(bags.toDF("a", "bag_a"), "a")
         .join(bags.toDF("b", "bag_b"), "b")
         .where(both >= SIMILARITY * (F.size("bag_a") + F.size("bag_b") - both))
         .select("a", "b")
     )
 
 
+def tile_links(tile: pa.Table) -> pa.Table:
+    """Links (a, b) that join the classes of one tile: its texts ``asks`` against those that are ``asked``.
+
+    A pair is looked at only in the first band that both texts share.
+    """
+    tile = tile.combine_chunks()
+    band = tile["band"][0].as_py()
+    asks, asked = (tile[c].to_numpy() for c in ("asks", "asked"))
+    registers = np.frombuffer(b"".join(tile["registers"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
+    bands = tile["bands"].chunk(0).flatten().to_numpy().reshape(-1, BANDS)
+    label = tile["component"].chunk(0).dictionary_encode().indices.to_numpy().copy()
+    bags = tile["bag"].chunk(0)
+    sizes = bags.value_lengths().to_numpy().astype(np.int64)
+    starts = np.cumsum(sizes) - sizes
+    different, windows = np.unique(bags.flatten().to_numpy(), return_inverse=True)
+    held, found = np.zeros(len(different), bool), []
+    for x in np.flatnonzero(asks):
+        y = np.flatnonzero(asked & (label != label[x]))
+        y = y[np.minimum(sizes[y], sizes[x]) >= SIMILARITY * np.maximum(sizes[y], sizes[x])]
+        y = y[np.count_nonzero(registers[y] == registers[x], axis=1) >= LEAST_AGREEMENT * REGISTERS]
+        y = y[~(bands[y, :band] == bands[x, :band]).any(1)]
+        if not len(y):
+            continue
+        of_x = windows[starts[x] : starts[x] + sizes[x]]
+        held[of_x] = True
+        for other in y:
+            if label[other] != label[x]:
+                both = np.count_nonzero(held[windows[starts[other] : starts[other] + sizes[other]]])
+                if both >= SIMILARITY * (sizes[x] + sizes[other] - both):
+                    found.append((x, other))
+                    label[label == label[other]] = label[x]
+        held[of_x] = False
+    a, b = np.array(found, np.int64).reshape(-1, 2).T
+    return pa.table({"a": tile["node"].take(pa.array(a)), "b": tile["node"].take(pa.array(b))})
+
+
+def missing_links(large: DataFrame, components: DataFrame, signed: DataFrame, bags: DataFrame) -> DataFrame:
+    """Links that join different components inside large buckets.
+
+    Pairs within a bucket's largest component need no look, so only the nodes
+    outside it meet the whole bucket, block by block.
+    """
+    bucket = ["band", "bucket"]
+    named = large.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    sizes = named.groupBy(*bucket, "component").agg(F.count("*").alias("size"))
+    main = sizes.groupBy(bucket).agg(F.max(F.struct("size", "component")).alias("main"), F.count("*").alias("parts"))
+    # A bucket that is one component has nothing left to compare.
+    split = named.join(main.where("parts > 1").select(*bucket, F.col("main.component").alias("main")), bucket)
+    weights = bags.select("node", (4 * F.size("bag") + 500).alias("bytes"))
+    weighed = split.join(weights, "node").checkpoint()
+    blocks = weighed.groupBy(bucket).agg(F.ceil(F.sum("bytes") / BLOCK).cast("int").alias("blocks"))
+    # Tile (p, q) holds what block p has outside the largest component, and all of block q.
+    block, every = F.pmod(F.xxhash64("node"), "blocks").cast("int"), F.sequence(F.lit(0), F.col("blocks") - 1)
+    as_asked = F.transform(every, lambda p: F.struct(p.alias("p"), F.col("block").alias("q")))
+    as_asking = F.transform(every, lambda q: F.struct(F.col("block").alias("p"), q.alias("q")))
+    outside = F.col("component") != F.col("main")
+    placed = weighed.join(blocks, bucket).withColumn("block", block)
+    placed = placed.withColumn("tile", F.explode(F.when(outside, F.array_union(as_asked, as_asking)).otherwise(as_asked)))
+    members = placed.select(
+        *bucket, "tile", "node", "component",
+        (outside & (F.col("tile.p") == F.col("block"))).alias("asks"), (F.col("tile.q") == F.col("block")).alias("asked"),
+    )
+    full = members.join(signed, "node").join(bags, "node")
+    return full.groupBy(*bucket, "tile").applyInArrow(tile_links, "a binary, b binary").distinct()
+
+
 def connected(links: DataFrame) -> DataFrame:
     """(node, component) for every linked node; a component is named by its least node."""
     edges = links.union(links.select("b", "a")).toDF("node", "other").checkpoint()
@@ -294,9 +307,12 @@ def near_duplicate_classes(texts: DataFrame, key: str = "doc_id", text: str = "t
     signed = _signed(texts, key, text).checkpoint()
     once = signed.where(F.col("node").isNotNull()).select("node", "bands", "registers").dropDuplicates(["node"]).checkpoint()
     pairs, large = candidate_pairs(once)
-    components = connected(verified_links(pairs, once, texts, text)).checkpoint()
+    likely = likely_pairs(pairs, once).checkpoint()
+    needed = likely.select(F.explode(F.array("a", "b")).alias("node")).union(large.select("node")).distinct()
+    bags = bags_of(needed, texts, text).checkpoint()
+    components = connected(verified_links(likely, bags)).checkpoint()
     if not large.isEmpty():
-        components = joined(components, verified_links(uncompared_pairs(large, components, once), once, texts, text))
+        components = joined(components, missing_links(large, components, once, bags))
     named = signed.where(F.col("node").isNotNull()).groupBy("node").agg(F.min("key").alias("least"))
     named = named.join(components, "node", "left").select("node", "least", F.coalesce("component", "node").alias("component"))
     classes = named.groupBy("component").agg(F.min("least").alias("class_id"))
