@@ -5,7 +5,9 @@ root.  For every path, text length and punctuation per block are summed up,
 smoothed over neighbouring paths in page order, and fused into one score.  The
 sections with high scores give the content's root, the lowest element around all
 of them, and every block below it is content, however short.  Paths through
-menus, adverts and the like never count, whatever they hold.
+menus, adverts and the like never count, whatever they hold.  Inside an article,
+only names that leave no doubt mark such a part: ``header`` or ``share-price``
+may well be the article's own.
 """
 
 from __future__ import annotations
@@ -13,7 +15,6 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 from html import unescape
-from os.path import commonprefix
 
 from pyspark.sql import DataFrame
 
@@ -24,7 +25,8 @@ MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)(?:>|\Z)|</?[a-zA-Z][^>]*(?:>|\Z)""",
     re.DOTALL,
 )
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+NAMING = {"class", "id", "role"}
 
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TAGS = set("script style noscript template iframe svg textarea title".split())
@@ -45,42 +47,88 @@ SIDE_NAMES = re.compile(
     r"|related|widgets?|complementary|contentinfo|search)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# What marks a side part inside an article: one of these words as a whole name, or at the start of a longer one.
+SIDE_NAMES_WITHIN = re.compile(
+    r"(?:^|\s)(?:(?:nav\w*|menu\w*|breadcrumbs?|footer|sidebar|banner|notices?|alerts?|popup|modal|consent|replies|respond"
+    r"|share|sharing|related|widgets?|complementary|contentinfo|search)(?:$|\s)"
+    r"|(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|subscribe|newsletter|comments?|social)(?:$|[\s_-])"
+    r"|(?:share|sharing|related)[_-](?:bar|box|buttons?|links|tools|posts|articles|stories)(?:$|\s))",
+    re.IGNORECASE,
+)
 MAIN_TAGS = {"article", "main"}
+LIST_TAGS = ("ul", "ol", "dl", "table", "select")
 PUNCTUATION = re.compile(r"[.,;:!?…]")
 # Sections scoring below this share of the best have no say in where the content's root is.
 LEAST_SHARE = 0.1
 
 
 @dataclass
-class Block:
-    path: tuple[str, ...]
-    within: tuple[int, ...]  # numbers of the elements around the block, from the page's root
-    section: int  # the one of them whose score the block adds to
+class Element:
+    """An element with what it takes over from those around it."""
+
+    tag: str
+    number: int  # in page order, from 0 for the page itself
+    parent: Element | None
+    path: int  # number of the tag path, inline elements left out
+    holder: Element | None  # the nearest element around its text that is not inline; None for itself
+    main: Element | None  # the nearest article around its text
     side: bool
-    text: list[str] = field(default_factory=list)
 
 
 @dataclass
-class Element:
-    tag: str
-    name: str
-    number: int
-    side: bool
+class Block:
+    within: Element
+    text: list[str] = field(default_factory=list)
+
+    @property
+    def section(self) -> Element:
+        """The element whose score the block adds to."""
+        holder = self.within.holder or self.within
+        above = holder.parent and (holder.parent.holder or holder.parent)
+        return self.within.main or above or holder
+
 
+class OpenElements:
+    """The elements around the current place; finding the last one of a tag takes no search."""
 
-def page_blocks(html: str) -> list[Block]:
-    """Blocks of text in page order with their tag paths; scripts and styles hold no text."""
-    stack, blocks, current, number = [Element("", "", 0, False)], [], None, 0
+    def __init__(self):
+        self.stack = [Element("", 0, None, 0, None, None, False)]
+        self.places: dict[str, list[int]] = {}
+
+    def last(self, *tags: str) -> int:
+        """Depth of the innermost open element with one of the tags, 0 for none."""
+        return max((self.places[t][-1] for t in tags if self.places.get(t)), default=0)
+
+    def push(self, element: Element) -> None:
+        self.places.setdefault(element.tag, []).append(len(self.stack))
+        self.stack.append(element)
+
+    def close(self, depth: int) -> bool:
+        """Close all from ``depth`` on; whether one of them was not inline."""
+        tags = [e.tag for e in self.stack[depth:]]
+        for tag in tags:
+            self.places[tag].pop()
+        del self.stack[depth:]
+        return any(t not in INLINE_TAGS for t in tags)
+
+
+def element_names(attributes: str) -> str:
+    """The values of class, id and role."""
+    found = ATTRIBUTE.findall(attributes)
+    return " ".join(a or b or c for name, a, b, c in found if name.lower() in NAMING and (a or b or c))
+
+
+def page_blocks(html: str) -> tuple[list[Block], list[Element]]:
+    """Blocks of text in page order, and all elements by number; scripts and styles hold no text."""
+    around, blocks, current = OpenElements(), [], None
+    elements, paths = [around.stack[0]], {}
 
     def add(text: str) -> None:
         nonlocal current
         if current is None:
             if not text.strip():
                 return
-            mains = [e.number for e in stack if e.tag in MAIN_TAGS]
-            holders = [e for e in stack if e.tag not in INLINE_TAGS]
-            section = mains[-1] if mains else holders[-2 if len(holders) > 1 else -1].number
-            current = Block(tuple(e.name for e in holders), tuple(e.number for e in stack), section, any(e.side for e in stack))
+            current = Block(around.stack[-1])
             blocks.append(current)
         current.text.append(text)
 
@@ -98,10 +146,8 @@ def page_blocks(html: str) -> list[Block]:
         elif tag not in INLINE_TAGS:
             current = None
         if m[1]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-            if depth:
-                current = None if any(e.tag not in INLINE_TAGS for e in stack[depth:]) else current
-                del stack[depth:]
+            if (depth := around.last(tag)) and around.close(depth):
+                current = None
             continue
         if tag in VOID_TAGS:
             continue
@@ -111,24 +157,29 @@ def page_blocks(html: str) -> list[Block]:
             continue
         for row in SIBLINGS:
             if tag in row or row == {"p"} and tag in ENDS_PARAGRAPH:
-                depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag in row), 0)
+                depth = around.last(*row)
                 # A list or table inside an item has items of its own.
-                if depth and not any(e.tag in ("ul", "ol", "dl", "table", "select") for e in stack[depth + 1 :]):
-                    del stack[depth:]
-        names = " ".join(x for found in NAMES.findall(m[3] or "") for x in found if x)
-        number += 1
-        in_main = any(e.tag in MAIN_TAGS for e in stack)
-        side = tag in SIDE_TAGS or tag == "header" and not in_main
-        side = side or tag not in ("html", "body", *MAIN_TAGS) and bool(SIDE_NAMES.search(names))
-        stack.append(Element(tag, f"{tag}.{names}" if names else tag, number, side))
-    return blocks
-
-
-def path_scores(blocks: list[tuple[Block, str]]) -> dict[tuple[str, ...], float]:
+                if depth and around.last(*LIST_TAGS) <= depth:
+                    around.close(depth)
+        parent, names = around.stack[-1], element_names(m[3] or "")
+        side = parent.side or tag in SIDE_TAGS or tag == "header" and not parent.main
+        if not side and tag not in ("html", "body", *MAIN_TAGS):
+            side = bool((SIDE_NAMES_WITHIN if parent.main else SIDE_NAMES).search(names))
+        element = Element(tag, len(elements), parent, parent.path, parent.holder or parent, parent.main, side)
+        if tag not in INLINE_TAGS:
+            element.path, element.holder = paths.setdefault((parent.path, tag, names), len(paths) + 1), None
+        if tag in MAIN_TAGS:
+            element.main = element
+        elements.append(element)
+        around.push(element)
+    return blocks, elements
+
+
+def path_scores(blocks: list[tuple[Block, str]]) -> dict[int, float]:
     """For each path, text per block times the density of punctuation, both smoothed in page order."""
-    paths: dict[tuple[str, ...], list[int]] = {}
+    paths: dict[int, list[int]] = {}
     for block, text in blocks:
-        sums = paths.setdefault(block.path, [0, 0, 0])
+        sums = paths.setdefault(block.within.path, [0, 0, 0])
         sums[0] += 1
         sums[1] += len(text)
         sums[2] += len(PUNCTUATION.findall(text))
@@ -142,18 +193,35 @@ def path_scores(blocks: list[tuple[Block, str]]) -> dict[tuple[str, ...], float]
     return {p: a * b for p, a, b in zip(paths, smooth(lengths), smooth(marks))} if paths else {}
 
 
+def around_both(a: Element, b: Element) -> Element:
+    """The lowest element that holds both, or is one of them."""
+    while a is not b:
+        if a.number > b.number:
+            a = a.parent
+        else:
+            b = b.parent
+    return a
+
+
 def main_text(html: str | None) -> str:
     """The content blocks of a page, one per line, with character references decoded."""
-    found = [(b, " ".join(unescape("".join(b.text)).split())) for b in page_blocks(html or "") if not b.side]
+    blocks, elements = page_blocks(html or "")
+    found = [(b, " ".join(unescape("".join(b.text)).split())) for b in blocks if not b.within.side]
     found = [(b, text) for b, text in found if text]
-    scores, sections = path_scores(found), {}
-    for block, text in found:
-        sections[block.section] = sections.get(block.section, 0.0) + scores[block.path]
-    least = LEAST_SHARE * max(sections.values(), default=0)
     if not found:
         return ""
-    root = commonprefix([b.within[: b.within.index(b.section) + 1] for b, _ in found if sections[b.section] >= least])
-    return "\n".join(text for block, text in found if block.within[: len(root)] == root)
+    scores, sections = path_scores(found), {}
+    for block, text in found:
+        number = block.section.number
+        sections[number] = sections.get(number, 0.0) + scores[block.within.path]
+    least = LEAST_SHARE * max(sections.values())
+    strong = [number for number, score in sections.items() if score >= least]
+    # Numbers follow the page, so what holds the first and the last section holds all.
+    root = around_both(elements[min(strong)], elements[max(strong)])
+    below = [False] * len(elements)
+    for e in elements[root.number :]:
+        below[e.number] = e is root or e.parent is not None and below[e.parent.number]
+    return "\n".join(text for block, text in found if below[block.within.number])
 
 
 def extract_text(pages: DataFrame, key: str = "page_id", html: str = "html") -> DataFrame:

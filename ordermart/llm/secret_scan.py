@@ -117,9 +117,13 @@ def findings_digest(scanned: DataFrame, key: str = "doc_id") -> DataFrame:
 
 
 def redact(texts: DataFrame, ledger: str, text: str = "text", mark: str = "[secret]") -> DataFrame:
-    """``texts`` with every secret replaced by ``mark``; all other rows and columns as they were."""
+    """``texts`` with every secret replaced by ``mark``; all other rows and columns as they were.
+
+    ``texts`` must not have columns ``_blob``, ``_content`` or ``_findings``.
+    """
     update_ledger(texts, ledger, text)
     known = _ledger(texts, ledger).where(F.size("findings") > 0).dropDuplicates(["_blob"])
+    known = known.withColumnRenamed("findings", "_findings")
 
     # What is left of the text after each finding, with the clean part before it.
     def cut(done, finding):
@@ -131,6 +135,6 @@ def redact(texts: DataFrame, ledger: str, text: str = "text", mark: str = "[secr
 
     begin = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at"))
     rest = lambda done: F.concat(done["text"], F.expr("substring(_content, 1)").substr(done["at"].cast("int") + 1, F.length("_content")))
-    clean = F.aggregate("findings", begin, cut, rest)
+    clean = F.aggregate("_findings", begin, cut, rest)
     rows = _addressed(texts, text).join(known, "_blob", "left")
-    return rows.withColumn(text, F.when(F.col("findings").isNotNull(), clean).otherwise(F.col(text))).select(texts.columns)
+    return rows.withColumn(text, F.when(F.col("_findings").isNotNull(), clean).otherwise(F.col(text))).select(texts.columns)
