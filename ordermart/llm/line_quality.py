@@ -1,7 +1,9 @@
 """Quality rules that look at lines first: clean a text line by line, then judge what is left.
 
 Lines that fail a rule are removed.  A text that loses more than a set share of
-its words with them, or that is too short or repeats itself, is rejected.
+its words with them, or that is too short or repeats itself, is rejected.  Lines
+that were wrapped are judged together, so prose gets one verdict however its
+lines are broken.
 """
 
 from __future__ import annotations
@@ -19,8 +21,9 @@ MOST_LOST = 0.3
 FEWEST_WORDS, MOST_REPEATED_PERCENT = 50, 50
 SYMBOLS = b"#*$%&|<>"
 
-# Marks that end a sentence, perhaps followed by a closing quote or bracket.
-SENTENCE_END = re.compile(r"""[.!?…:;。！？]["'”’»)\]]*$""")
+# Marks that end a sentence or a part of one, perhaps followed by a closing quote or bracket.  Chinese and
+# Japanese have no space after them; Thai and Lao write none, so their letters stand for them.
+SENTENCE_MARK = re.compile(r"""[.!?…:;؟؛۔।॥։።፧။។]["'”’»)\]]*(?=\s|\Z)|[。！？；：｡།\u0e00-\u0eff]""")
 BOILERPLATE = re.compile(
     r"\b(?:all rights reserved|accept (?:all )?cookies|we use cookies|enable javascript|terms of (?:use|service)"
     r"|privacy policy|skip to content|sign up for our newsletter|click here to|share (?:this )?on (?:facebook|twitter))\b",
@@ -28,20 +31,48 @@ BOILERPLATE = re.compile(
 )
 # A line shorter than this may be a heading, which has no full stop.
 HEADING_WORDS = 12
+# Prose has a mark at least once in so many words.
+WORDS_A_MARK = 100
+# Words among which a third must differ.
+VARIED = 50
+# A line of so many characters that ends without a mark goes on in the next.
+WRAPPED = 40
 
 
-def line_fails(line: str, words: list[bytes]) -> bool:
-    """Whether a line with words looks like anything but prose or a heading."""
+def line_fails(words: list[bytes]) -> bool:
+    """Whether a line is set in signs: decorated words, a menu set off by bars, or shouting."""
     n = len(words)
     joined = b"".join(words)
     symbols = len(joined) - len(joined.translate(None, SYMBOLS))
-    if symbols > 0.3 * n and symbols > 2:  # decorated words, or a menu set off by bars
-        return True
-    if n >= 3 and joined.count(b"!") > 0.5 * n:  # shouting
-        return True
-    if n >= HEADING_WORDS and (3 * len(set(words)) < n or not SENTENCE_END.search(line.rstrip())):
+    return symbols > 0.3 * n and symbols > 2 or n >= 3 and joined.count(b"!") > 0.5 * n
+
+
+def passage_fails(passage: str, words: list[bytes]) -> bool:
+    """Whether an unwrapped line looks like anything but prose or a heading."""
+    n = len(words)
+    if n < 30 and BOILERPLATE.search(passage):
         return True
-    return n < 30 and bool(BOILERPLATE.search(line))
+    if n < HEADING_WORDS:
+        return False
+    parts = [words[i : i + VARIED] for i in range(0, n, VARIED)]
+    monotonous = sum(len(part) for part in parts if 3 * len(set(part)) < len(part))
+    return 2 * monotonous > n or len(SENTENCE_MARK.findall(passage)) < max(1, n // WORDS_A_MARK)
+
+
+def failing_lines(lines: list[str], words: list[list[bytes]]) -> set[int]:
+    """Numbers of the lines to remove; lines without words always stay."""
+    failing, passage = {i for i, of_line in enumerate(words) if of_line and line_fails(of_line)}, []
+    for i, line in enumerate(lines):
+        if not words[i] or i in failing:
+            continue
+        passage.append(i)
+        goes_on = i + 1 < len(lines) and words[i + 1] and i + 1 not in failing
+        if goes_on and len(line) >= WRAPPED and not SENTENCE_MARK.search(line.rstrip()[-3:]):
+            continue
+        if passage_fails("\n".join(lines[j] for j in passage), [w for j in passage for w in words[j]]):
+            failing.update(passage)
+        passage = []
+    return failing
 
 
 def repeated_window_words(words: list[bytes]) -> int:
@@ -63,26 +94,20 @@ def judge(text: str | None) -> tuple:
     split = [line.encode("utf-8", "surrogatepass").split() for line in lines]  # at ASCII white space only
     words = [w for line in split for w in line]
     joined = b"".join(words)
-    seen, duplicates, lost, clean = set(), 0, 0, []
-    for line, of_line in zip(lines, split):
-        if of_line:
-            duplicates += line in seen
-            seen.add(line)
-            if line_fails(line, of_line):
-                lost += len(of_line)
-                continue
-        clean.append(line)
+    with_words = [line for line, of_line in zip(lines, split) if of_line]
+    failing = failing_lines(lines, split)
+    lost = sum(len(split[i]) for i in failing)
     repeated = repeated_window_words(words)
     failed = len(words) < FEWEST_WORDS or 100 * repeated > MOST_REPEATED_PERCENT * len(words)
     return (
         len(words),
         len(joined.decode("utf-8", "surrogatepass")),
         len(joined) - len(joined.translate(None, SYMBOLS)),
-        duplicates,
+        len(with_words) - len(set(with_words)),
         repeated,
         failed,
         not failed and lost <= MOST_LOST * len(words),
-        "\n".join(clean),
+        "\n".join(line for i, line in enumerate(lines) if i not in failing),
     )
 
 
