@@ -8,7 +8,6 @@ the product over its words.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -16,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +24,13 @@ from ordermart.llm.columns import map_texts
 
 UNKNOWN = "und"
 WORD_START = "▁"  # the vocabulary's mark for the start of a word
-LETTERS = re.compile(r"[^\W\d_]+")
-# Longer words are scored in parts of this length, so that no product underflows.
-MOST_LETTERS = 24
-# Documents of each language that training reads, at most about; a language with fewer gives all of them.
+# Letters with the signs that belong to them; a piece may start with such a sign.
+LETTERS, PIECE_LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*"), regex.compile(r"[\p{L}\p{M}]+")
+# Longer runs of letters are scored in parts, cut where no piece lies across.
+LONG_RUN = 24
+# Letters after which the products of a forward pass are scaled up, so that none underflows.
+RESCALED = 8
+# Different texts of each language that training reads, at most about; a language with fewer gives all of them.
 TRAINING_DOCUMENTS = 1500
 # Added to each piece's count: what an unseen piece is worth.
 SMOOTHING = 0.05
@@ -73,23 +76,41 @@ class PieceTable:
     def substrings(self, strings: list[str]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """(start, end, rows, piece numbers) wherever pieces occur in strings of one length, by end."""
         running, n = self._running(strings), len(strings[0])
-        power = np.cumprod(np.r_[np.uint64(1), np.full(self.longest, BASE)])
+        power = self._powers()
         for end in range(1, n + 1):
-            for start in range(max(0, end - self.longest), end):
-                hashes = running[:, end] - running[:, start] * power[end - start]
-                slots, found = self._slot(hashes), np.full(len(strings), -1, np.int32)
-                for ids, keys in self.tables:
-                    found = np.where(keys[slots] == hashes, ids[slots], found)
+            for start in range(max(0, end - max(1, self.longest)), end):
+                found = self._numbers(running[:, end] - running[:, start] * power[end - start])
                 rows = np.flatnonzero(found >= 0)
                 yield start, end, rows, found[rows]
 
+    def _powers(self) -> np.ndarray:
+        return np.cumprod(np.r_[np.uint64(1), np.full(max(1, self.longest), BASE)])
+
+    def _numbers(self, hashes: np.ndarray) -> np.ndarray:
+        """The piece of each hash, -1 for none."""
+        slots, found = self._slot(hashes), np.full(len(hashes), -1, np.int32)
+        for ids, keys in self.tables:
+            found = np.where(keys[slots] == hashes, ids[slots], found)
+        return found
+
+    def separate(self, string: str) -> list[str]:
+        """The string in parts such that every piece in it lies within one part."""
+        running, power, n = self._running([string])[0], self._powers(), len(string)
+        change = np.zeros(n + 1, np.int64)  # of the number of pieces that lie across a place
+        for length in range(2, min(self.longest, n) + 1):
+            starts = np.flatnonzero(self._numbers(running[length:] - running[:-length] * power[length]) >= 0)
+            change[starts + 1] += 1
+            change[starts + length] -= 1
+        cuts = [0, *(np.flatnonzero(np.cumsum(change)[1:n] == 0) + 1).tolist(), n]
+        return [string[i:j] for i, j in zip(cuts, cuts[1:])]
+
 
 @lru_cache(maxsize=2)
 def read_pieces(model_path: str) -> PieceTable:
     """Lower-case letter pieces of a sentencepiece model, numbered from 0."""
     model = sentencepiece.SentencePieceProcessor(model_file=model_path)
     pieces = (model.id_to_piece(i) for i in range(model.get_piece_size()))
-    kept = {p for p in pieces if LETTERS.fullmatch(p.removeprefix(WORD_START)) and p == p.lower()}
+    kept = {p for p in pieces if PIECE_LETTERS.fullmatch(p.removeprefix(WORD_START)) and p == p.lower()}
     return PieceTable(sorted(kept))
 
 
@@ -102,10 +123,10 @@ def by_length(parts: list[str], most: int = 2048) -> Iterator[np.ndarray]:
             yield rows[i : i + most]
 
 
-def word_parts(word: str) -> list[str]:
-    """The letters of a word, each run marked as a start, in parts of bounded length."""
-    marked = (WORD_START + run for run in LETTERS.findall(word))
-    return [run[i : i + MOST_LETTERS] for run in marked for i in range(0, len(run), MOST_LETTERS)]
+def word_parts(word: str, pieces: PieceTable) -> list[str]:
+    """The letters of a word, each run marked as a start; the segmentations of the parts are those of the runs."""
+    runs = [WORD_START + run for run in LETTERS.findall(word)]
+    return [part for run in runs for part in ([run] if len(run) <= LONG_RUN else pieces.separate(run))]
 
 
 @dataclass
@@ -123,26 +144,35 @@ class PieceModel:
         scores = np.zeros((len(parts), len(self.languages)))
         for rows in by_length(parts):
             group = [parts[i] for i in rows]
-            forward = np.zeros((len(group[0]) + 1, len(rows), len(self.languages)))
+            # Sums up to the latest characters only, by end modulo their number, divided by exp(scale).
+            kept, last = max(1, pieces.longest) + 1, 0
+            forward, scale = np.zeros((kept, len(rows), len(self.languages))), 0.0
             forward[0] = 1
             for start, end, hit, ids in pieces.substrings(group):
+                if end != last:
+                    last, here = end, forward[end % kept]
+                    here[:] = 0
+                    if end % RESCALED == 0:
+                        most = forward.max(0)
+                        forward /= most
+                        scale = scale + np.log(most)
                 if start == end - 1:
-                    forward[end] += forward[start] * self.probabilities[-1]
-                forward[end, hit] += forward[start, hit] * self.probabilities[ids]
-            scores[rows] = np.log(forward[-1])
+                    here += forward[start % kept] * self.probabilities[-1]
+                here[hit] += forward[start % kept, hit] * self.probabilities[ids]
+            scores[rows] = np.log(forward[last % kept]) + scale
         return scores
 
 
 def train(texts: DataFrame, model_path: str, text: str = "text", lang: str = "lang") -> PieceModel:
-    """Piece probabilities from rows with a language, read from about TRAINING_DOCUMENTS of each language.
+    """Piece probabilities from rows with a language, read from about TRAINING_DOCUMENTS different texts of each.
 
-    The rows are chosen by a hash of their text.  What comes back to the driver
-    is one count for each piece and language.
+    The texts are chosen by their hash, and copies count once.  What comes back
+    to the driver is one count for each piece and language.
     """
     labelled = texts.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    shares = labelled.groupBy("lang").agg((F.lit(TRAINING_DOCUMENTS) / F.count("*")).alias("share"))
+    shares = labelled.groupBy("lang").agg((F.lit(TRAINING_DOCUMENTS) / F.approx_count_distinct(F.xxhash64("text"))).alias("share"))
     place = F.shiftrightunsigned(F.xxhash64("text"), 11) * F.lit(2.0**-53)  # from 0 to 1
-    chosen = labelled.join(F.broadcast(shares), "lang").where(place < F.col("share")).select("text", "lang")
+    chosen = labelled.join(F.broadcast(shares), "lang").where(place < F.col("share")).select("text", "lang").distinct()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = read_pieces(model_path)
@@ -151,7 +181,7 @@ def train(texts: DataFrame, model_path: str, text: str = "text", lang: str = "la
                 words = Counter(w for t in rows["text"] for w in t.lower().split())
                 parts = Counter()
                 for word, times in words.items():
-                    for p in word_parts(word):
+                    for p in word_parts(word, pieces):
                         parts[p] += times
                 strings, times, total = list(parts), np.array(list(parts.values())), np.zeros(pieces.size)
                 for group in by_length(strings):
@@ -188,7 +218,7 @@ def predict(texts: DataFrame, model: PieceModel, model_path: str, key: str = "do
                 table = table[:0]
             split = [(t or "").lower().split() for t in batch]
             new = list({w for words in split for w in words}.difference(known))
-            parts = [(i, p) for i, w in enumerate(new) for p in word_parts(w)]
+            parts = [(i, p) for i, w in enumerate(new) for p in word_parts(w, pieces)]
             added = np.zeros((len(new), len(model.languages)))
             if parts and model.languages:
                 numbers = {p: i for i, p in enumerate(dict.fromkeys(p for _, p in parts))}
