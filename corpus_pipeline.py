@@ -25,12 +25,15 @@ def clean_and_filter(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Name the language where it is missing; documents without any go."""
+    """Set the language to the one that the text is in; documents without letters go.
+
+    It is learned from the languages given, so a few wrong or missing ones are put right.
+    """
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = language.train(docs, vocabulary)
     predicted = language.predict(docs.select(F.struct("*").alias("row"), "text"), model, vocabulary, key="row")
     known = predicted.where(F.col("lang_pred") != language.UNKNOWN)
-    return known.select("row.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    return known.select(*((F.col("lang_pred") if c == "lang" else F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
