@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ordermart.llm.memory import forget_other_stages
+
 # Bytes of text that a function gets at once; Python objects made of them take many times that.
 TOGETHER = 4_000_000
 
@@ -41,6 +43,7 @@ def map_texts(
     names = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_other_stages()
         work = start()
         for b in (part for batch in batches for part in portions(batch, 1)):
             values = work(b.column(1).to_pylist())
