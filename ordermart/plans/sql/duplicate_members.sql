@@ -1,77 +1,3 @@
--- Shared cleaning of the raw feeds (DuckDB).  Missing tokens become NULL,
--- time text is parsed only in its two valid forms, money is exact cents,
--- and city text is trimmed, lower-cased and stripped of accents, with the
--- compatibility forms found in addresses ('º', 'ª', '´') folded as NFKD does.
-WITH
-oh AS (
-  SELECT
-    CASE WHEN order_id IN ('', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN NULL ELSE order_id END AS order_id,
-    CASE WHEN customer_id IN ('', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN NULL ELSE customer_id END AS customer_id,
-    CASE WHEN order_status IN ('', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN NULL ELSE order_status END AS order_status,
-    CASE WHEN regexp_full_match(order_purchase_timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?') THEN try_cast(order_purchase_timestamp AS TIMESTAMP) END AS order_purchase_timestamp,
-    CASE WHEN regexp_full_match(order_approved_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?') THEN try_cast(order_approved_at AS TIMESTAMP) END AS order_approved_at,
-    CASE WHEN regexp_full_match(order_delivered_carrier_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?') THEN try_cast(order_delivered_carrier_date AS TIMESTAMP) END AS order_delivered_carrier_date,
-    CASE WHEN regexp_full_match(order_delivered_customer_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?') THEN try_cast(order_delivered_customer_date AS TIMESTAMP) END AS order_delivered_customer_date,
-    CASE WHEN regexp_full_match(order_estimated_delivery_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?') THEN try_cast(order_estimated_delivery_date AS TIMESTAMP) END AS order_estimated_delivery_date
-  FROM order_headers
-),
-oi AS (
-  SELECT
-    CASE WHEN order_id IN ('', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN NULL ELSE order_id END AS order_id,
-    order_item_id,
-    CASE WHEN product_id IN ('', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN NULL ELSE product_id END AS product_id,
-    CASE WHEN seller_id IN ('', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN NULL ELSE seller_id END AS seller_id,
-    CASE WHEN regexp_full_match(shipping_limit_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?') THEN try_cast(shipping_limit_date AS TIMESTAMP) END AS shipping_limit_date,
-    CAST(price AS DECIMAL(14,2)) AS price,
-    CAST(freight_value AS DECIMAL(14,2)) AS freight_value,
-    line_no
-  FROM order_items
-),
-op AS (
-  SELECT order_id, payment_sequential,
-    CASE WHEN payment_type IN ('', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN NULL ELSE payment_type END AS payment_type,
-    payment_installments,
-    CAST(payment_value AS DECIMAL(14,2)) AS payment_value
-  FROM order_payments
-),
-orv AS (
-  SELECT review_id, order_id, review_score,
-    CASE WHEN review_comment_title IN ('', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN NULL ELSE review_comment_title END AS review_comment_title,
-    CASE WHEN review_comment_message IN ('', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN NULL ELSE review_comment_message END AS review_comment_message,
-    CASE WHEN regexp_full_match(review_creation_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?') THEN try_cast(review_creation_date AS TIMESTAMP) END AS review_creation_date,
-    CASE WHEN regexp_full_match(review_answer_timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?') THEN try_cast(review_answer_timestamp AS TIMESTAMP) END AS review_answer_timestamp
-  FROM order_reviews
-),
-sh AS (
-  SELECT customer_id, customer_unique_id, customer_zip_code_prefix,
-    CASE WHEN customer_city IN ('', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN NULL ELSE customer_city END AS customer_city,
-    CASE WHEN customer_state IN ('', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN NULL ELSE customer_state END AS customer_state,
-    line_no
-  FROM shoppers
-),
-geo AS (
-  SELECT geolocation_zip_code_prefix, geolocation_lat, geolocation_lng,
-    CASE WHEN geolocation_city IN ('', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN NULL ELSE geolocation_city END AS geolocation_city,
-    CASE WHEN geolocation_state IN ('', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN NULL ELSE geolocation_state END AS geolocation_state
-  FROM zip_geolocation
-),
-pr AS (
-  SELECT product_id,
-    CASE WHEN product_category_name IN ('', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN NULL ELSE product_category_name END AS product_category_name,
-    product_name_lenght, product_description_lenght, product_photos_qty, product_weight_g,
-    product_length_cm, product_height_cm, product_width_cm, line_no
-  FROM products
-),
-se AS (
-  SELECT seller_id, seller_zip_code_prefix,
-    CASE WHEN seller_city IN ('', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN NULL ELSE seller_city END AS seller_city,
-    CASE WHEN seller_state IN ('', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN NULL ELSE seller_state END AS seller_state,
-    line_no
-  FROM sellers
-),
-ct AS (
-  SELECT product_category_name, product_category_name_english, line_no FROM category_translation
-)
 SELECT line_no, customer_id, customer_unique_id, customer_zip_code_prefix, customer_city, customer_state,
   count(*) OVER (PARTITION BY customer_id) AS copies
 FROM sh QUALIFY count(*) OVER (PARTITION BY customer_id) > 1

@@ -9,15 +9,12 @@ import pytest
 from ordermart import jobs
 from ordermart.plans import questions, views
 from ordermart.plans.metrics import metric_query
+from ordermart.plans.reference_sql import WITHOUT_KEYS, names, reference_sql
 from ordermart.plans.warehouse import build_warehouse
 from ordermart.sources.feeds import Feeds
 
 from .conftest import assert_same_rows, duck_rows, odd_dir
 
-SQL_DIR = os.path.join(os.path.dirname(jobs.__file__), "plans", "sql")
-KEYLESS_TABLES = {"dim_geolocation", "dim_customer", "dim_seller", "dim_product", "dim_payment_summary", "dim_review",
-                  "fact_order_items"}
-NAMES = sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql") and f[:-4] not in KEYLESS_TABLES)
 ORDERED = {"monthly_trend", "performance_by_score", "top_categories", "top_sellers", "worst_delivery_months",
            "payment_mix", "top_states", "category_targets", "state_targets", "delivery_risk_targets",
            "category_risk_signals", "profile_top_categories", "profile_state_revenue", "seller_delivery_risk"}
@@ -65,40 +62,33 @@ def run(name, spark, folder):
 
 
 @pytest.mark.parametrize("folder_index", [0, 1])
-@pytest.mark.parametrize("name", NAMES)
+@pytest.mark.parametrize("name", names())
 def test_matches_reference_sql(spark, name, folder_index):
     folders = _folders()
     if folder_index >= len(folders):
         pytest.skip("no odd-rows copy of the tables")
     folder = folders[folder_index]
-    with open(os.path.join(SQL_DIR, f"{name}.sql")) as fh:
-        sql = fh.read()
-    cols, rows = duck_rows(sql, folder)
+    cols, rows = duck_rows(reference_sql(name), folder)
     assert_same_rows(run(name, spark, folder), cols, rows, ordered=name in ORDERED)
 
 
-KEYLESS = ["dim_geolocation", "dim_customer", "dim_seller", "dim_product", "dim_payment_summary", "dim_review",
-           "fact_order_items"]
-
-
 def keyless(df):
     return df.select(*[c for c in df.columns if not c.endswith("_sk")])
 
 
 @pytest.mark.parametrize("folder_index", [0, 1])
-@pytest.mark.parametrize("name", KEYLESS)
+@pytest.mark.parametrize("name", WITHOUT_KEYS)
 def test_tables_match_reference_sql_apart_from_keys(spark, name, folder_index):
     folders = _folders()
     if folder_index >= len(folders):
         pytest.skip("no odd-rows copy of the tables")
     folder = folders[folder_index]
     _, wh = _context(spark, folder)
-    with open(os.path.join(SQL_DIR, f"{name}.sql")) as fh:
-        cols, rows = duck_rows(fh.read(), folder)
+    cols, rows = duck_rows(reference_sql(name), folder)
     assert_same_rows(keyless(wh[name]), cols, rows)
 
 
-@pytest.mark.parametrize("name", KEYLESS)
+@pytest.mark.parametrize("name", WITHOUT_KEYS)
 def test_surrogate_keys_are_distinct(spark, small_dir, name):
     _, wh = _context(spark, small_dir)
     sk = [c for c in wh[name].columns if c.endswith("_sk")][0]
