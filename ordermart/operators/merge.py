@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .keys import assign_dense_keys
+from .keys import assign_dense_keys, join_keys
 
 AUDIT = ["created_at", "updated_at"]
 
@@ -67,7 +67,7 @@ def upsert(
     given = sk in batch.columns
     b = batch.select(*key, *attrs, *([sk] if given else []))
     if stored is None:
-        keyed = b if given else assign_dense_keys(b, key, sk, start=0)
+        keyed = b if given else join_keys(b, assign_dense_keys(b.select(*key), key, sk), key)
         table = keyed.select(
             *[F.col(c) for c in columns],
             ts.alias("created_at"),

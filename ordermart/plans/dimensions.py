@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.numeric import exact_cast
 from ..functions.text import normalize_code, normalize_text
 from ..functions.time import calendar_parts, date_key, elapsed_day_diff, epoch_micros
-from ..operators.keys import assign_sparse_keys
+from ..operators.keys import assign_sparse_keys, join_keys
 from ..operators.relational import first_row_per_key, nulls_last
 from ..schemas import (
     DIM_CUSTOMER,
@@ -330,7 +330,11 @@ def review_rows(reviews: DataFrame, comments: bool = True) -> DataFrame:
 
 
 def build_dim_review(feeds: Feeds, comments: bool = True) -> DataFrame:
-    return with_keys(review_rows(feeds.typed("order_reviews"), comments), DIM_REVIEW)
+    """Reviews keyed by order; orders are numbered by themselves, so that no review text is sorted for it."""
+    reviews = feeds.typed("order_reviews")
+    keys = assign_sparse_keys(reviews.select("order_id").distinct(), ["order_id"], DIM_REVIEW.surrogate_key)
+    keyed = join_keys(review_rows(reviews, comments), keys, ["order_id"])
+    return keyed.select(*[c for c in DIM_REVIEW.column_names if c in keyed.columns])
 
 
 # --------------------------------------------------------------------------
