@@ -65,7 +65,8 @@ class Rows:
         own = blocks.where(F.col("length") == length)
         size = own.agg(F.sum(F.length("data"))).first()[0]
         self.length = length
-        self.blocks = own.coalesce(max(own.sparkSession.sparkContext.defaultParallelism, size // TASK_BYTES)).rdd
+        # There may be as many passes as dimensions, so few vectors are put in few tasks, once.
+        self.blocks = own.coalesce(1 + size // TASK_BYTES).checkpoint().rdd
         self.sums, self.n = self._added(lambda x: [x.sum(0), len(x)])
         self.sums = [int(s) for s in self.sums]
         self.mean = np.array([s / self.n for s in self.sums])

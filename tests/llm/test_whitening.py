@@ -73,3 +73,11 @@ def test_a_search_that_ends_early_finds_the_same_components(spark):
     for c in range(4):
         own = table(found, c + 1)
         assert min(np.abs(own - whitened[:, c]).max(), np.abs(own + whitened[:, c]).max()) < 1e-8
+
+
+def test_few_vectors_are_read_by_one_task_however_they_were_dealt_out(spark):
+    vectors = spark.createDataFrame([([i, i * i % 7, 1],) for i in range(40)], "x array<long>").repartition(20)
+    blocks = whitening.packed(vectors).checkpoint()
+    rows = whitening.Rows(blocks, 3)
+    assert rows.n == 40 and rows.sums == [780, sum(i * i % 7 for i in range(40)), 40]
+    assert rows.blocks.getNumPartitions() == 1
