@@ -9,7 +9,8 @@ import pytest
 
 from ordermart import jobs
 from ordermart.operators.merge import upsert
-from ordermart.plans.fact import load_report
+from ordermart.plans.dimensions import payment_summary_rows
+from ordermart.plans.fact import load_report, unique_orders
 from ordermart.plans.warehouse import build_warehouse
 from ordermart.sources.store import OverlappingLoadError, WarehouseStore
 
@@ -59,3 +60,22 @@ def test_load_report_reads_the_items_once(spark, small_dir):
 
 def test_figures_of_sellers_sort_no_rows_for_keys(spark, small_dir):
     assert "Window" not in _plan(jobs.vw_seller_performance(spark, small_dir))
+
+
+def test_checked_orders_are_moved_once_for_a_join(spark):
+    orders = spark.createDataFrame([("A", "delivered"), ("B", "created")], "order_id string, order_status string")
+    items = spark.createDataFrame([("A", 1)], "order_id string, order_item_id int")
+    joined = unique_orders(orders).join(items.hint("merge"), "order_id")
+    assert _plan(joined).count("Exchange hashpartitioning(order_id#") == 2  # one for either side
+    assert [tuple(r) for r in joined.collect()] == [("A", "delivered", 1)]
+
+
+def test_payments_are_not_gathered_by_their_type(spark):
+    feeds = basic_world(spark)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with large tables
+    try:
+        plan = _plan(payment_summary_rows(feeds.raw("order_headers"), feeds.typed("order_payments")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning(payment_type#") == 1  # that of the distinct spellings
