@@ -6,10 +6,13 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermart import jobs
 from ordermart.operators.merge import upsert
-from ordermart.plans.dimensions import payment_summary_rows
+from ordermart.plans import load
+from ordermart.plans.checks import constraint_check
+from ordermart.plans.dimensions import payment_summary_rows, review_rows
 from ordermart.plans.fact import load_report, unique_orders
 from ordermart.plans.warehouse import build_warehouse
 from ordermart.sources.store import OverlappingLoadError, WarehouseStore
@@ -79,3 +82,34 @@ def test_payments_are_not_gathered_by_their_type(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert plan.count("Exchange hashpartitioning(payment_type#") == 1  # that of the distinct spellings
+
+
+def test_a_load_writes_its_dimensions_once(spark, tmp_path, monkeypatch):
+    written, write_table = [], WarehouseStore.write_table
+
+    def noted(store, attempt, name, rows):
+        written.append(name)
+        write_table(store, attempt, name, rows)
+
+    monkeypatch.setattr(WarehouseStore, "write_table", noted)
+    load.warehouse_load(spark, basic_world(spark), str(tmp_path / "warehouse"), T1)
+    assert written == ["fact_order_items"]
+    tables = load.stored_warehouse(spark, str(tmp_path / "warehouse")).tables
+    assert tables["dim_customer"].count() == 2 and "_in_batch" not in tables["dim_customer"].columns
+
+
+def test_references_are_gathered_by_their_value_alone(spark):
+    plan = _plan(constraint_check(build_warehouse(basic_world(spark)).tables))
+    assert "hashpartitioning(v#" in plan and "hashpartitioning(table_name#" not in plan
+
+
+def test_review_ids_are_moved_once(spark):
+    rows = [("o1", "b", 1, "2020-01-02"), ("o1", "a", 2, "2020-01-02"), ("o1", "c", 3, None), ("o2", "d", 4, None)]
+    reviews = spark.createDataFrame(rows, "order_id string, review_id string, review_score int, answered string").select(
+        "*", *[F.col("answered").cast("timestamp_ntz").alias(c) for c in ("review_answer_timestamp", "review_creation_date")]
+    )
+    found = review_rows(reviews, comments=False)
+    assert "min_by" not in _plan(found)  # it takes the id twice, as a part of the row and of its order
+    assert sorted((r.order_id, r.review_id, r.review_score, r.review_count) for r in found.collect()) == [
+        ("o1", "a", 2, 3), ("o2", "d", 4, 1),
+    ]
